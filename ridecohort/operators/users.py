@@ -53,8 +53,11 @@ def seed_snapshot(snapshots_raw: DataFrame, seed_day) -> DataFrame:
 
 
 def trips_since(parsed: DataFrame, first_day, last_day=None) -> DataFrame:
-    """Parsed trips filed from ``first_day`` (and up to ``last_day`` when given)."""
-    cond = F.col("start_date") >= as_date(first_day)
+    """Parsed trips filed from ``first_day`` (and up to ``last_day``); ``None`` leaves
+    that end open."""
+    cond = F.lit(True)
+    if first_day is not None:
+        cond = cond & (F.col("start_date") >= as_date(first_day))
     if last_day is not None:
         cond = cond & (F.col("start_date") <= as_date(last_day))
     return parsed.where(cond)
