@@ -211,6 +211,52 @@ def written_report(spark: SparkSession, store: RetentionStore, day, horizons=HOR
     return out
 
 
+def run_days(
+    spark: SparkSession, raw_trips: DataFrame, store: RetentionStore, first, last, horizons=HORIZONS
+) -> None:
+    """Write what :func:`run_daily` writes for every day ``first..last``, in one plan per output.
+
+    Snapshots ``first..last`` come from the stored ``users[first-1]`` and a running
+    minimum, route rows from one aggregate, and the flags of every ``(D, N)`` from
+    one pruned join -- a fixed number of jobs however many days the range holds.
+    ``raw_trips`` are the raw rows filed under those days.
+    """
+    from ridecohort.operators.retention import retention_backfill, returners_by_day
+    from ridecohort.operators.users import first_seen_by_day, snapshot_chain
+
+    first, last = _day(first), _day(last)
+    for n in horizons:
+        check_horizon(n)
+    previous = store.previous_snapshot(spark, first)
+    parsed = with_parsed(raw_trips).where(
+        F.col("start_date").between(F.lit(first), F.lit(last))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        chain = snapshot_chain(previous, parsed, first, last)
+        overwrite_partitions(chain, store.snapshots, "snapshot_date", store.fmt)
+        overwrite_partitions(daily_route_average(parsed), store.aggregates, "start_date", store.fmt)
+        returners = returners_by_day(parsed, first_seen_by_day(previous, parsed, first, last), horizons)
+        lo = first - dt.timedelta(days=max(horizons))
+        aggs = read_table(
+            spark, store.aggregates, AGG_SCHEMA, store.fmt, missing_ok=True, basePath=store.aggregates
+        ).where(F.col("start_date").between(F.lit(lo), F.lit(last)))
+        rows = retention_backfill(aggs, returners, first, last, horizons).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            for n in horizons:
+                overwrite_partitions(
+                    rows.where(F.col("horizon") == n).drop("horizon"),
+                    store.retention(n),
+                    "start_date",
+                    store.fmt,
+                )
+        finally:
+            rows.unpersist()
+    finally:
+        parsed.unpersist()
+
+
 # -- cold start ----------------------------------------------------------------
 
 

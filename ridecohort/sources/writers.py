@@ -63,8 +63,15 @@ def list_partitions(spark: SparkSession, root: str, partition_col: str) -> list[
 
 
 def has_completed_write(spark: SparkSession, leaf: str) -> bool:
-    """True when ``leaf`` holds a ``_SUCCESS`` marker from a finished write."""
+    """True when partition folder ``leaf`` holds a finished write.
+
+    A leaf written on its own carries a ``_SUCCESS`` marker; a partition written
+    by a dynamic partition overwrite is moved into place whole at commit, so
+    an existing folder with no in-progress ``_temporary`` work is complete too.
+    """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{leaf}/_SUCCESS")
+    path = jvm.org.apache.hadoop.fs.Path(leaf)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{leaf}/_SUCCESS")):
+        return True
+    return bool(fs.exists(path)) and not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{leaf}/_temporary"))
