@@ -9,6 +9,8 @@ times come from the seed snapshot plus every trip (see
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -308,3 +310,42 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str, out_root: str | Non
     q_schema = T.StructType(RAW_TRIP_SCHEMA.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
     back = read_table(spark, f"{root}/quarantine", q_schema, missing_ok=True, basePath=f"{root}/quarantine")
     return back.select(*[f.name for f in q_schema.fields])
+
+
+# -- models -------------------------------------------------------------------------------
+
+# Cohorts before this day train the churn model; later ones are scored.
+CHURN_SPLIT_DAY = dt.date(2024, 4, 5)
+# Trips filed before this day train the duration model; later ones are scored.
+DURATION_SPLIT_DAY = dt.date(2024, 4, 12)
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a new rider returns exactly 7 elapsed days after the first trip."""
+    from ridecohort.operators.models import churn_prediction as predict
+
+    w = _w(spark, data_dir)
+    return predict(w.trips(), riders_first_seen(w), FIRST_DAY, CHURN_SPLIT_DAY)
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted duration of every usable trip after the training period."""
+    from ridecohort.operators.models import trip_duration_model as predict
+
+    return predict(_w(spark, data_dir).trips(), DURATION_SPLIT_DAY)
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily departures per station for the seven days after the data."""
+    from ridecohort.operators.models import station_demand_forecast as forecast
+
+    w = _w(spark, data_dir)
+    return forecast(w.trips(), w.stations())
+
+
+def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped by the shape of their hourly departure profile."""
+    from ridecohort.operators.models import station_clusters as cluster
+
+    w = _w(spark, data_dir)
+    return cluster(w.trips(), w.stations())
