@@ -120,7 +120,8 @@ class RetentionStore:
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out
+        flags = [f.name for f in RETENTION_SCHEMA.fields if f.name.startswith("retention_day")]
+        return out.select("start_date", "horizon", *KEYS, "avg_duration_sec", *flags)
 
 
 # -- the five jobs -------------------------------------------------------------
@@ -212,14 +213,21 @@ def written_report(spark: SparkSession, store: RetentionStore, day, horizons=HOR
 
 
 def run_days(
-    spark: SparkSession, raw_trips: DataFrame, store: RetentionStore, first, last, horizons=HORIZONS
+    spark: SparkSession,
+    raw_trips: DataFrame,
+    store: RetentionStore,
+    first,
+    last,
+    horizons=HORIZONS,
+    agg_days=None,
 ) -> None:
     """Write what :func:`run_daily` writes for every day ``first..last``, in one plan per output.
 
     Snapshots ``first..last`` come from the stored ``users[first-1]`` and a running
     minimum, route rows from one aggregate, and the flags of every ``(D, N)`` from
     one pruned join -- a fixed number of jobs however many days the range holds.
-    ``raw_trips`` are the raw rows filed under those days.
+    ``raw_trips`` are the raw rows filed under those days. With ``agg_days`` only
+    those days' route rows are rewritten (the others are read as stored).
     """
     from ridecohort.operators.retention import retention_backfill, returners_by_day
     from ridecohort.operators.users import first_seen_by_day, snapshot_chain
@@ -234,7 +242,11 @@ def run_days(
     try:
         chain = snapshot_chain(previous, parsed, first, last)
         overwrite_partitions(chain, store.snapshots, "snapshot_date", store.fmt)
-        overwrite_partitions(daily_route_average(parsed), store.aggregates, "start_date", store.fmt)
+        aggs_new = daily_route_average(parsed)
+        if agg_days is not None:
+            aggs_new = aggs_new.where(F.col("start_date").isin(*[F.lit(d) for d in agg_days]))
+        overwrite_partitions(aggs_new, store.aggregates, "start_date", store.fmt)
+        write_manifest(spark, raw_trips.where(F.col("start_date").between(F.lit(first), F.lit(last))), store)
         returners = returners_by_day(parsed, first_seen_by_day(previous, parsed, first, last), horizons)
         lo = first - dt.timedelta(days=max(horizons))
         aggs = read_table(
@@ -257,6 +269,64 @@ def run_days(
         parsed.unpersist()
 
 
+# -- restatement -----------------------------------------------------------------
+
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("rows", T.LongType()),
+        T.StructField("fingerprint", T.LongType()),
+        T.StructField("start_date", T.DateType()),
+    ]
+)
+
+
+def partition_fingerprints(raw_trips: DataFrame) -> DataFrame:
+    """Rows and an order-independent fingerprint (sum of row hashes) per partition day."""
+    from ridecohort.sources.schemas import RAW_TRIP_COLUMNS
+
+    h = F.xxhash64(*[F.col(c) for c in RAW_TRIP_COLUMNS])
+    return raw_trips.groupBy("start_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(h.cast("decimal(38,0)")).cast("decimal(38,0)").alias("_s"),
+    ).select("rows", F.pmod(F.col("_s"), F.lit(2**61 - 1)).cast("bigint").alias("fingerprint"), "start_date")
+
+
+def write_manifest(spark: SparkSession, raw_trips: DataFrame, store: RetentionStore) -> None:
+    """Record the fingerprint of each trip partition the jobs processed."""
+    overwrite_partitions(partition_fingerprints(raw_trips), f"{store.root}/manifest", "start_date", store.fmt)
+
+
+def changed_partitions(spark: SparkSession, raw_trips: DataFrame, store: RetentionStore) -> list[dt.date]:
+    """Processed partition days whose trip rows differ from when they were processed.
+
+    Returns a short driver-side list of days (one value per changed day).
+    """
+    root = f"{store.root}/manifest"
+    seen = read_table(spark, root, MANIFEST_SCHEMA, store.fmt, missing_ok=True, basePath=root)
+    now = partition_fingerprints(raw_trips.join(seen.select("start_date"), "start_date", "left_semi"))
+    diff = seen.alias("s").join(now.alias("n"), "start_date", "left").where(
+        F.col("n.rows").isNull()
+        | (F.col("n.rows") != F.col("s.rows"))
+        | (F.col("n.fingerprint") != F.col("s.fingerprint"))
+    )
+    return sorted(r["start_date"] for r in diff.select("start_date").collect())
+
+
+def restate(
+    spark: SparkSession, raw_trips: DataFrame, store: RetentionStore, last, horizons=HORIZONS
+) -> list[dt.date]:
+    """Rewrite every stored output that records added to processed partitions change.
+
+    For the earliest changed day ``m``: snapshots ``m..last`` (first-seen times can
+    move earlier for every later day), the route rows of the changed days, and
+    the retention rows of every processing day ``m..last``. Returns the changed days.
+    """
+    changed = changed_partitions(spark, raw_trips, store)
+    if changed:
+        run_days(spark, raw_trips, store, changed[0], last, horizons, agg_days=changed)
+    return changed
+
+
 # -- cold start ----------------------------------------------------------------
 
 

@@ -122,12 +122,24 @@ def read_partition_range(
 ) -> DataFrame:
     """Rows of partitions ``first..last`` under ``<root>/<partition_col>=<day>/``.
 
-    The predicate on the partition column becomes a ``PartitionFilters`` entry, so
-    only the folders in range are read.
+    Only the leaf folders of the range are listed (one existence check per
+    calendar day) and read; the partition column comes from the folder names.
+    The range predicate is kept, so Catalyst also shows it as a partition filter.
     """
     fields = [f for f in schema.fields if f.name != "start_date"]
     part_schema = T.StructType(fields + [T.StructField(partition_col, T.DateType())])
-    df = read_table(spark, root, part_schema, fmt, missing_ok=True, basePath=root)
+    first = first if isinstance(first, dt.date) else dt.date.fromisoformat(str(first))
+    last = last if isinstance(last, dt.date) else dt.date.fromisoformat(str(last))
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    leaves = []
+    for day in days_between(first, last):
+        path = jvm.org.apache.hadoop.fs.Path(f"{root}/{partition_col}={day}")
+        if path.getFileSystem(conf).exists(path):
+            leaves.append(f"{root}/{partition_col}={day}")
+    if not leaves:
+        return empty_frame(spark, part_schema)
+    df = spark.read.schema(part_schema).option("basePath", root).format(fmt).load(leaves)
     return in_range(df, first, last, partition_col)
 
 
@@ -168,3 +180,36 @@ def scan_stations(stations: DataFrame) -> DataFrame:
 def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     """Calendar days ``first..last`` (driver-side list of dates, not data)."""
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def rows_per_partition(
+    spark: SparkSession, root: str, first, last, partition_col: str = "start_date"
+) -> DataFrame:
+    """Rows per partition day ``first..last`` of a day-partitioned trip folder whose
+    partition column is named ``partition_col``; only folders in range are listed."""
+    df = read_partition_range(spark, root, first, last, partition_col)
+    return df.groupBy(partition_col).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def count_day_partitions(
+    spark: SparkSession, datasets: dict[str, tuple[str, str, T.StructType]], days, fmt: str = "parquet"
+) -> DataFrame:
+    """Rows of each dataset's partition for each day; an absent partition counts 0.
+
+    ``datasets`` maps a name to ``(root, partition_col, leaf_schema)``. Each day is
+    read from its leaf folder: a missing folder is an empty, typed frame, while any
+    other read failure raises.
+    """
+    frames = []
+    for name, (root, col, schema) in datasets.items():
+        for day in days:
+            leaf = read_table(spark, f"{root}/{col}={day}", schema, fmt, missing_ok=True)
+            frames.append(
+                leaf.agg(F.count(F.lit(1)).alias("n_rows")).select(
+                    F.lit(name).alias("dataset"), as_date(day).alias("day"), "n_rows"
+                )
+            )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
