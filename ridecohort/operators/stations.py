@@ -101,57 +101,78 @@ def station_rank(
     spark: SparkSession,
     parsed: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 200,
+    tol: float = 1e-11,
+    max_iter: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
     """Stationary rank of a random rider following trip flows (PageRank).
 
     ``rank(b) = (1-d)/n + d * (sum_a rank(a) w(a,b)/out(a) + dangling/n)``, with
     trip counts as edge weights and riders at stations without departures
-    jumping uniformly. Power iteration as DataFrame joins; lineage is cut with a
-    reliable checkpoint every ``check_every`` steps, where convergence (L1 change
-    below ``tol``) is also tested.
+    jumping uniformly.
+
+    Power iteration without a driver round-trip per step: the transition table
+    carries a zero-weight self row per station, so every station gets an output
+    row from the join-and-aggregate step, and the rank mass on stations without
+    departures travels with the ranks as a column (a window sum over the station
+    rows, one row per station). Steps stay lazy; every ``check_every`` steps the
+    ranks are checkpointed to the shared folder, cutting the lineage, and the L1
+    change is compared with ``tol``.
     """
     edges = (
         parsed.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
         .groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
     )
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
+    ends = parsed.select(F.col("start_station_id").alias("station_id")).unionByName(
+        parsed.select(F.col("end_station_id").alias("station_id"))
+    )
     nodes = (
-        parsed.select(F.col("start_station_id").alias("station_id"))
-        .unionByName(parsed.select(F.col("end_station_id").alias("station_id")))
-        .where(F.col("station_id").isNotNull())
+        ends.where(F.col("station_id").isNotNull())
         .distinct()
+        .join(out_w.select(F.col("src").alias("station_id"), F.lit(False).alias("has_out")), "station_id", "left")
+        .select("station_id", F.col("has_out").isNull().alias("dangling"))
+        .checkpoint(eager=True)
     )
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    probs = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    probs = probs.checkpoint(eager=True)
-    nodes = nodes.join(
-        out_w.select(F.col("src").alias("station_id"), F.lit(False).alias("dangling")), "station_id", "left"
-    ).select("station_id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
-    ranks = nodes.select("station_id", "dangling", F.lit(1.0 / n).alias("rank"))
+    moves = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    selves = nodes.select(F.col("station_id").alias("src"), F.col("station_id").alias("dst"), F.lit(0.0).alias("p"))
+    flags = nodes.select(F.col("station_id").alias("dst"), F.col("dangling").alias("dst_dangling"))
+    probs = moves.unionByName(selves).join(flags, "dst").checkpoint(eager=True)
     base = (1.0 - damping) / n
+    # One row per station: the window sum is over the (bounded) station list.
+    everyone = Window.partitionBy()
+
+    def with_mass(df: DataFrame) -> DataFrame:
+        return df.withColumn(
+            "mass", F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).over(everyone)
+        )
+
+    ranks = with_mass(nodes.withColumn("rank", F.lit(1.0 / n))).checkpoint(eager=True)
     for i in range(1, max_iter + 1):
-        dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        flow = (
-            probs.join(ranks.select(F.col("station_id").alias("src"), "rank"), "src")
+        step = (
+            probs.join(ranks.select(F.col("station_id").alias("src"), "rank", "mass"), "src")
             .groupBy(F.col("dst").alias("station_id"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
+            .agg(
+                F.sum(F.col("p") * F.col("rank")).alias("inflow"),
+                F.max("mass").alias("prev_mass"),
+                F.max("dst_dangling").alias("dangling"),
+            )
         )
-        new = nodes.join(flow, "station_id", "left").select(
-            "station_id",
-            "dangling",
-            (F.lit(base) + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling_mass / n)).alias("rank"),
+        new = with_mass(
+            step.select(
+                "station_id",
+                "dangling",
+                (F.lit(base) + damping * (F.col("inflow") + F.col("prev_mass") / n)).alias("rank"),
+            )
         )
         if i % check_every == 0 or i == max_iter:
             new = new.checkpoint(eager=True)
             delta = (
                 new.join(ranks.select("station_id", F.col("rank").alias("old")), "station_id")
-                .select(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
-                .first()["d"]
+                .select(F.sum(F.abs(F.col("rank") - F.col("old"))))
+                .first()[0]
             )
             ranks = new
             if delta is not None and delta < tol:

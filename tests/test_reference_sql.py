@@ -1,0 +1,28 @@
+"""Every query with a reference SQL statement returns exactly what the SQL states
+(DuckDB over the same tables), at the smallest scale."""
+
+from __future__ import annotations
+
+import pytest
+
+from helpers import assert_same_rows
+from ridecohort.plans import backfill, backfill_sql, daily, daily_sql, reports, reports_sql, steps, steps_sql
+
+PAIRS = [(reports, reports_sql), (daily, daily_sql), (backfill, backfill_sql), (steps, steps_sql)]
+CASES = [
+    (name[:-4].lower(), mod, sql_mod)
+    for mod, sql_mod in PAIRS
+    for name in dir(sql_mod)
+    if name.endswith("_SQL") and not name.startswith("_") and hasattr(mod, name[:-4].lower())
+]
+
+
+@pytest.mark.parametrize("name,mod,sql_mod", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, small_dir, duck_small, name, mod, sql_mod):
+    actual = getattr(mod, name)(spark, small_dir).toPandas()
+    expected = duck_small.execute(getattr(sql_mod, f"{name.upper()}_SQL")).df()
+    assert_same_rows(actual, expected)
+
+
+def test_every_reference_has_a_query():
+    assert len(CASES) >= 70
