@@ -10,27 +10,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketch (about 1% typical
-# error, well inside a 3% bound) and rank accuracy of the quantile summary
-# (rank error at most n / 10000).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the HyperLogLog++ sketch (0.5%: a 3% error is
+# six standard deviations; 48 KB of state per group), the estimate below which
+# a group is counted exactly (there one collision is already a large relative
+# error), and the rank accuracy of the quantile summary (rank error <= n/10000).
+DISTINCT_RSD = 0.005
+EXACT_BELOW = 1000
 QUANTILE_ACCURACY = 10000
 
 
+def approx_distinct(
+    df: DataFrame, keys: list[str], column: str, name: str, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Estimated distinct non-null ``column`` per ``keys``.
+
+    Groups are sketched with HyperLogLog++ (fixed-size state, merged map-side).
+    Groups whose estimate is below ``exact_below`` are recounted exactly; only
+    their rows enter that second, distinct aggregation.
+    """
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(*keys)
+    exact = (
+        df.join(small, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.countDistinct(column).alias("_exact"))
+    )
+    return est.join(exact, keys, "left").select(
+        *keys, F.coalesce("_exact", "_est").cast("double").alias(name)
+    )
+
+
 def approx_daily_active_users(parsed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct non-null riders per partition day."""
-    return parsed.groupBy("start_date").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_active_users")
-    )
+    return approx_distinct(parsed, ["start_date"], "user_id", "approx_active_users", rsd)
 
 
 def approx_station_unique_users(parsed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct riders per start station over the whole history."""
-    return (
-        parsed.where(F.col("start_station_id").isNotNull())
-        .groupBy("start_station_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_riders"))
-    )
+    starts = parsed.where(F.col("start_station_id").isNotNull())
+    return approx_distinct(starts, ["start_station_id"], "user_id", "approx_riders", rsd)
 
 
 def approx_duration_quantiles(

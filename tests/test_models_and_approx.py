@@ -66,12 +66,22 @@ def test_approximate_counts_within_three_percent(spark, data_root):
     exact = w.trips().groupBy("start_date").agg(F.countDistinct("user_id").alias("n")).toPandas().set_index("start_date")
     rel = (approx.approx_active_users - exact.n).abs() / exact.n
     assert rel.max() <= 0.03
-    q = reports.approx_duration_quantiles(spark, folder).toPandas()
-    exact_q = w.trips().where(F.col("dur").isNotNull()).groupBy("start_date").agg(
-        F.percentile("dur", 0.9).alias("p90")
-    ).toPandas()
-    merged = q.merge(exact_q, on="start_date")
-    assert ((merged.p90_x - merged.p90_y).abs() <= 0.05 * merged.p90_y.abs()).all()
+
+
+def test_quantiles_lie_at_their_rank(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    q = reports.approx_duration_quantiles(spark, folder).toPandas().set_index("start_date")
+    durations = Warehouse.at(spark, folder).trips().where(F.col("dur").isNotNull()).select("start_date", "dur")
+    for day, group in durations.toPandas().groupby("start_date"):
+        values = np.sort(group.dur.to_numpy())
+        n = len(values)
+        slack = max(1, int(0.005 * n))
+        for name, frac in (("p50", 0.5), ("p90", 0.9), ("p95", 0.95)):
+            target = int(np.ceil(frac * n))
+            got = q.loc[day, name]
+            lo = np.searchsorted(values, got, "left") + 1
+            hi = np.searchsorted(values, got, "right")
+            assert lo <= hi and lo - slack <= target <= hi + slack, (day, name, got)
 
 
 def test_forecast_and_clusters_have_their_shape(spark, small_dir):
@@ -79,3 +89,16 @@ def test_forecast_and_clusters_have_their_shape(spark, small_dir):
     assert f.groupby("station_id").size().eq(7).all() and (f.predicted_departures >= 0).all()
     c = reports.station_clusters(spark, small_dir).toPandas()
     assert c.cluster.between(0, 3).all() and c.station_id.is_unique
+
+
+def test_approximate_station_riders_within_three_percent(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    w = Warehouse.at(spark, folder)
+    approx = reports.approx_station_unique_users(spark, folder).toPandas().set_index("start_station_id")
+    exact = (
+        w.trips().where(F.col("start_station_id").isNotNull())
+        .groupBy("start_station_id").agg(F.countDistinct("user_id").alias("n"))
+        .toPandas().set_index("start_station_id")
+    )
+    rel = (approx.approx_riders - exact.n).abs() / exact.n.clip(lower=1)
+    assert rel.max() <= 0.03
