@@ -38,7 +38,7 @@ FROM days)
 USER_ACTIVITY_SUMMARY_SQL = f"""{_BASE}
 SELECT user_id, min(ts) AS first_trip, max(ts) AS last_trip, count(*) AS trips,
        count(DISTINCT start_date) AS active_days, sum(dur) AS total_duration_sec,
-       list_sort(list_distinct(list(subscriber_type) FILTER (subscriber_type IS NOT NULL))) AS subscriber_types
+       coalesce(list_sort(list_distinct(list(subscriber_type) FILTER (subscriber_type IS NOT NULL))), []) AS subscriber_types
 FROM trips WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
@@ -168,7 +168,7 @@ WHERE c.cohort_date + h.horizon <= (SELECT l FROM lastday) GROUP BY ALL
 
 def _first_attr(column: str) -> str:
     return f"""attr AS (
-  SELECT user_id, arg_min({column}, (ts, {column} IS NULL, {column})) AS {column}
+  SELECT user_id, arg_min_null({column}, (ts, {column} IS NULL, {column})) AS {column}
   FROM trips WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id)"""
 
 
@@ -193,7 +193,7 @@ WHERE c.cohort_date + 7 <= (SELECT l FROM lastday) GROUP BY ALL
 STATION_NEW_USER_STARTS_SQL = f"""{_BASE},
 n AS (SELECT * FROM firsts WHERE user_id IS NOT NULL AND first_timestamp >= TIMESTAMP '2024-03-01'),
 st AS (SELECT n.user_id, n.first_timestamp,
-              arg_min(t.start_station_id, (t.start_station_id IS NULL, t.start_station_id)) AS start_station_id
+              arg_min_null(t.start_station_id, (t.start_station_id IS NULL, t.start_station_id)) AS start_station_id
        FROM n JOIN trips t ON t.user_id = n.user_id AND t.ts = n.first_timestamp GROUP BY ALL)
 SELECT st.start_station_id, count(*) AS new_users,
   count(*) FILTER (EXISTS (SELECT 1 FROM trips t WHERE t.user_id = st.user_id AND t.ts > st.first_timestamp

@@ -26,3 +26,22 @@ def test_matches_reference_sql(spark, small_dir, duck_small, name, mod, sql_mod)
 
 def test_every_reference_has_a_query():
     assert len(CASES) >= 70
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    return f"{data_root}/odd"
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    from conftest import duck_for
+
+    return duck_for(odd_dir)
+
+
+@pytest.mark.parametrize("name,mod,sql_mod", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, mod, sql_mod):
+    actual = getattr(mod, name)(spark, odd_dir).toPandas()
+    expected = duck_odd.execute(getattr(sql_mod, f"{name.upper()}_SQL")).df()
+    assert_same_rows(actual, expected)
