@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 # Accepted time layout: date and time to the second, optional " UTC" suffix.
 TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})( UTC)?$"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Accepted duration layout: optionally signed decimal text.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
@@ -31,10 +30,11 @@ def parse_timestamp(c: Column | str) -> Column:
     or names an impossible date or time (month 13, hour 25...).
 
     Times are read as UTC wall-clock; callers run with the session time zone set
-    to UTC (see :func:`ridecohort.session.use_utc`).
+    to UTC (see :func:`ridecohort.session.use_utc`). The pattern fixes the
+    layout; the cast of the first 19 characters rejects impossible values.
     """
-    text = F.regexp_extract(_col(c), TIMESTAMP_PATTERN, 1)
-    return F.try_to_timestamp(F.nullif(text, F.lit("")), F.lit(TIMESTAMP_FORMAT))
+    c = _col(c)
+    return F.when(c.rlike(TIMESTAMP_PATTERN), F.substring(c, 1, 19).try_cast("timestamp"))
 
 
 def parse_duration(c: Column | str) -> Column:

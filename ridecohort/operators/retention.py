@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecohort.functions import SECONDS_PER_DAY, as_date, calendar_days, elapsed_days
+from ridecohort.functions import SECONDS_PER_DAY, as_date, calendar_days, elapsed_days, parse_timestamp
 from ridecohort.operators.users import trips_since
 from ridecohort.operators.usage import daily_route_average
 from ridecohort.sources.schemas import FLAG_COLUMNS, HORIZONS, KEYS, check_horizon
@@ -155,10 +155,9 @@ def returners_by_day(
         & (gap_lo > (lo_days - 1) * SECONDS_PER_DAY)
         & (gap_hi < (hi_days + 1) * SECONDS_PER_DAY)
     ).select("user_id", "start_date", "first_timestamp")
-    trips = parsed.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
-        "user_id", "start_date", "ts"
-    )
-    t = tenure("ts", "first_timestamp", basis)
+    # Start times are parsed after the join, only for the candidates' trips.
+    trips = parsed.where(F.col("user_id").isNotNull()).select("user_id", "start_date", "start_timestamp")
+    t = tenure(parse_timestamp("start_timestamp"), "first_timestamp", basis)
     return (
         trips.join(candidates, ["user_id", "start_date"])
         .select("user_id", "start_date", t.alias("horizon"))

@@ -32,10 +32,16 @@ def overwrite_partition(
 def overwrite_partitions(
     df: DataFrame, root: str, partition_cols, fmt: str = "parquet"
 ) -> None:
-    """Replace the partitions present in ``df``; other partitions stay as they are."""
+    """Replace the partitions present in ``df``; other partitions stay as they are.
+
+    A rebalance on the partition columns groups each partition's rows into few
+    tasks (few files per folder), while adaptive execution splits partitions
+    larger than the advisory size across tasks.
+    """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .format(fmt)
