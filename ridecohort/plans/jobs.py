@@ -246,7 +246,9 @@ def run_days(
         if agg_days is not None:
             aggs_new = aggs_new.where(F.col("start_date").isin(*[F.lit(d) for d in agg_days]))
         overwrite_partitions(aggs_new, store.aggregates, "start_date", store.fmt)
-        write_manifest(spark, raw_trips.where(F.col("start_date").between(F.lit(first), F.lit(last))), store)
+        write_manifest(
+            spark, raw_trips.where(F.col("start_date").between(F.lit(first), F.lit(last))), store, first, last
+        )
         returners = returners_by_day(parsed, first_seen_by_day(previous, parsed, first, last), horizons)
         lo = first - dt.timedelta(days=max(horizons))
         aggs = read_table(
@@ -291,9 +293,19 @@ def partition_fingerprints(raw_trips: DataFrame) -> DataFrame:
     ).select("rows", F.pmod(F.col("_s"), F.lit(2**61 - 1)).cast("bigint").alias("fingerprint"), "start_date")
 
 
-def write_manifest(spark: SparkSession, raw_trips: DataFrame, store: RetentionStore) -> None:
-    """Record the fingerprint of each trip partition the jobs processed."""
-    overwrite_partitions(partition_fingerprints(raw_trips), f"{store.root}/manifest", "start_date", store.fmt)
+def write_manifest(spark: SparkSession, raw_trips: DataFrame, store: RetentionStore, first, last) -> None:
+    """Record the fingerprint of every partition day ``first..last`` the jobs
+    processed; a day without rows is recorded with zero rows, so rows landing
+    there later are noticed too."""
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(_day(first)), F.lit(_day(last)))).alias("start_date")
+    )
+    manifest = days.join(partition_fingerprints(raw_trips), "start_date", "left").select(
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("fingerprint", F.lit(0)).cast("bigint").alias("fingerprint"),
+        "start_date",
+    )
+    overwrite_partitions(manifest, f"{store.root}/manifest", "start_date", store.fmt)
 
 
 def changed_partitions(spark: SparkSession, raw_trips: DataFrame, store: RetentionStore) -> list[dt.date]:
@@ -305,9 +317,8 @@ def changed_partitions(spark: SparkSession, raw_trips: DataFrame, store: Retenti
     seen = read_table(spark, root, MANIFEST_SCHEMA, store.fmt, missing_ok=True, basePath=root)
     now = partition_fingerprints(raw_trips.join(seen.select("start_date"), "start_date", "left_semi"))
     diff = seen.alias("s").join(now.alias("n"), "start_date", "left").where(
-        F.col("n.rows").isNull()
-        | (F.col("n.rows") != F.col("s.rows"))
-        | (F.col("n.fingerprint") != F.col("s.fingerprint"))
+        (F.coalesce(F.col("n.rows"), F.lit(0)) != F.col("s.rows"))
+        | (F.coalesce(F.col("n.fingerprint"), F.lit(0)) != F.col("s.fingerprint"))
     )
     return sorted(r["start_date"] for r in diff.select("start_date").collect())
 
