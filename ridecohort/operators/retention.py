@@ -108,23 +108,17 @@ def day_retention(
     the three flags; only ``retention_day{horizon}`` can be 1.
     """
     check_horizon(horizon, horizons)
-    trips = trips_day.where(
-        F.col("user_id").isNotNull() & F.col("start_timestamp").isNotNull()
-    ).select("user_id", "start_timestamp")
-    # Riders whose first time lies this far from the day's trips cannot qualify;
-    # the bounds are scalar subqueries over the day's trips.
-    lo = trips.select(
-        F.timestamp_seconds(F.unix_seconds(F.min("start_timestamp")) - (horizon + 2) * SECONDS_PER_DAY)
-    ).scalar()
-    hi = trips.select(
-        F.timestamp_seconds(F.unix_seconds(F.max("start_timestamp")) - (horizon - 1) * SECONDS_PER_DAY)
-    ).scalar()
-    candidates = users.select("user_id", "first_timestamp").where(
-        F.col("user_id").isNotNull() & F.col("first_timestamp").between(lo, hi)
+    # Per-rider minima and maxima of the day's start times are compared with the
+    # first times before any trip-level join, so riders who cannot qualify --
+    # among them a shared account with a large share of the day's trips -- never
+    # reach the join of trips to first times.
+    trips = trips_day.where(F.col("user_id").isNotNull()).select("user_id", "start_date", "start_timestamp")
+    daily = trips.groupBy("user_id", "start_date").agg(
+        F.min("start_timestamp").alias("day_min_ts"), F.max("start_timestamp").alias("day_max_ts")
     )
+    by_day = daily.join(users.select("user_id", "first_timestamp").where(F.col("user_id").isNotNull()), "user_id")
     returners = (
-        fn_tenure_days(trips.join(candidates, "user_id"), basis)
-        .where(F.col("user_days_of_join") == F.lit(horizon))
+        returners_by_day(trips, by_day, (horizon,), basis, parse=False)
         .select("user_id")
         .distinct()
         .withColumn("_hit", F.lit(1))
@@ -138,12 +132,15 @@ def returners_by_day(
     first_by_day: DataFrame,
     horizons=HORIZONS,
     basis: str = "elapsed",
+    parse: bool = True,
 ) -> DataFrame:
     """Distinct ``user_id, start_date, horizon``: riders with a trip filed under
     ``start_date`` whose tenure from their first time as known that day equals
     ``horizon``.
 
-    ``parsed``: raw trips with ``ts``; ``first_by_day``: output of
+    ``parsed``: trips with ``user_id, start_date, start_timestamp`` (text, parsed
+    here; already a timestamp with ``parse=False``); ``first_by_day``: one row per
+    (rider, day) with ``first_timestamp, day_min_ts, day_max_ts``, as made by
     :func:`ridecohort.operators.users.first_seen_by_day`.
     """
     lo_days, hi_days = min(horizons), max(horizons)
@@ -157,7 +154,8 @@ def returners_by_day(
     ).select("user_id", "start_date", "first_timestamp")
     # Start times are parsed after the join, only for the candidates' trips.
     trips = parsed.where(F.col("user_id").isNotNull()).select("user_id", "start_date", "start_timestamp")
-    t = tenure(parse_timestamp("start_timestamp"), "first_timestamp", basis)
+    start = parse_timestamp("start_timestamp") if parse else F.col("start_timestamp")
+    t = tenure(start, "first_timestamp", basis)
     return (
         trips.join(candidates, ["user_id", "start_date"])
         .select("user_id", "start_date", t.alias("horizon"))
