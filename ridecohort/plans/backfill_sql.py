@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the range versions of the daily jobs.
+"""Expected-result SQL (DuckDB dialect) for the range versions of the daily jobs.
 
 Used by the tests to check :mod:`ridecohort.plans.backfill`. Each statement runs
 over the input tables registered as views under their names.

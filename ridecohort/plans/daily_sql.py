@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the daily jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the daily jobs return.
 
 Each statement runs over the input tables registered as views under their
 names (``trip_logs``, ``rider_snapshots``, ``route_averages``, ``bike_stations``)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the reports in
+"""Expected-result SQL (DuckDB dialect) stating what the reports in
 :mod:`ridecohort.plans.reports` return. The tests run each statement over the
 input tables registered as views under their names and compare."""
 

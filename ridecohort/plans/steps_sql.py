@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for :mod:`ridecohort.plans.steps` (processing day 2024-03-10)."""
+"""Expected-result SQL (DuckDB dialect) for :mod:`ridecohort.plans.steps` (processing day 2024-03-10)."""
 
 from ridecohort.plans.backfill_sql import _backfill_ctes
 from ridecohort.plans.daily_sql import PARSED_TRIPS_CTE, agg_of, users_as_of

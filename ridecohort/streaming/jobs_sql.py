@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect): the final results of the streams in
+"""Expected-result SQL (DuckDB dialect): the final results of the streams in
 :mod:`ridecohort.streaming.jobs` once every record has arrived."""
 
 from ridecohort.plans.daily_sql import PARSED_TRIPS_CTE

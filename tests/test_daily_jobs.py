@@ -1,4 +1,4 @@
-"""The five daily jobs on the original nine-trip fixture, and the edge cases of the
+"""The five daily jobs on a nine-trip example day, and the edge cases of the
 retention rule. All rows here are small inputs made up for the tests."""
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ridecohort.sources.writers import overwrite_partition, overwrite_partitions
 DAY = dt.date(2014, 1, 2)
 
 # (user, duration, start station, end station, zip, start time on 2014-01-02)
-FIXTURE_TRIPS = [
+EXAMPLE_TRIPS = [
     ("9", "413", "80", "9", "95112", "17:19"),
     ("2", "1007", "35", "38", "94306", "13:43"),
     ("5", "255", "12", "11", "95112", "11:30"),
@@ -30,13 +30,13 @@ FIXTURE_TRIPS = [
     ("1", "172", "14", "4", "94406", "22:50"),
 ]
 # Stored first-seen snapshot of 2014-01-01.
-FIXTURE_SNAPSHOT = [
+EXAMPLE_SNAPSHOT = [
     ("4", "2013-12-26 11:21:00 UTC"),
     ("1", "2013-12-30 08:30:00 UTC"),
     ("8", "2014-01-01 08:54:00 UTC"),
 ]
 # Stored route rows: (day, user, start station, end station, zip, mean duration).
-FIXTURE_AGGS = [
+EXAMPLE_AGGS = [
     (dt.date(2014, 1, 1), "8", "35", "38", "94406", 86.0),
     (dt.date(2013, 12, 30), "1", "80", "9", "95124", 984.0),
     (dt.date(2013, 12, 26), "4", "12", "11", "95012", 1200.0),
@@ -59,19 +59,19 @@ def raw_row(user, duration, start, end, zip_code, when, day=DAY, stype="Subscrib
     return tuple(values[c] for c in RAW_TRIP_COLUMNS) + (day,)
 
 
-def fixture_raw(spark):
-    rows = [raw_row(u, d, s, e, z, f"2014-01-02 {t}:00 UTC") for u, d, s, e, z, t in FIXTURE_TRIPS]
+def example_raw(spark):
+    rows = [raw_row(u, d, s, e, z, f"2014-01-02 {t}:00 UTC") for u, d, s, e, z, t in EXAMPLE_TRIPS]
     return spark.createDataFrame(rows, RAW_TRIP_SCHEMA)
 
 
 def seeded_store(spark, root) -> RetentionStore:
     store = RetentionStore(root)
-    snap = spark.createDataFrame(FIXTURE_SNAPSHOT, "user_id string, first_timestamp string").select(
+    snap = spark.createDataFrame(EXAMPLE_SNAPSHOT, "user_id string, first_timestamp string").select(
         "user_id", parse_timestamp("first_timestamp").alias("first_timestamp")
     )
     overwrite_partition(snap, store.snapshots, dt.date(2014, 1, 1), "snapshot_date")
     aggs = spark.createDataFrame(
-        [(d, u, "Subscriber", s, e, z, m) for d, u, s, e, z, m in FIXTURE_AGGS],
+        [(d, u, "Subscriber", s, e, z, m) for d, u, s, e, z, m in EXAMPLE_AGGS],
         "start_date date, user_id string, subscriber_type string, start_station_id string, "
         "end_station_id string, zip_code string, avg_duration_sec double",
     )
@@ -79,9 +79,9 @@ def seeded_store(spark, root) -> RetentionStore:
     return store
 
 
-def test_five_jobs_match_the_fixture_goldens(spark, scratch):
+def test_five_jobs_give_the_expected_rows(spark, scratch):
     store = seeded_store(spark, scratch)
-    report = {r["dataset"]: (r["n_rows"], r["n_flagged"]) for r in run_daily(spark, fixture_raw(spark), store, DAY).collect()}
+    report = {r["dataset"]: (r["n_rows"], r["n_flagged"]) for r in run_daily(spark, example_raw(spark), store, DAY).collect()}
     assert report == {"unique-user": (7, 0), "agg": (8, 0), "1": (1, 1), "3": (1, 1), "7": (1, 1)}
 
     users = {r["user_id"]: r["first_timestamp"].strftime("%Y-%m-%d %H:%M") for r in store.snapshot(spark, DAY).collect()}
@@ -102,7 +102,7 @@ def test_five_jobs_match_the_fixture_goldens(spark, scratch):
 
 
 def test_json_day_partition_reads_like_parquet(spark, scratch):
-    fixture_raw(spark).drop("start_date").write.json(f"{scratch}/start_date={DAY}")
+    example_raw(spark).drop("start_date").write.json(f"{scratch}/start_date={DAY}")
     typed = read_trip_partition(spark, scratch, DAY, fmt="json")
     assert typed.count() == 9
     assert typed.where(F.col("start_timestamp").isNull() | F.col("duration_sec").isNull()).count() == 0
@@ -150,7 +150,7 @@ def test_bad_horizon_is_rejected_before_reading(spark):
 
 def test_cold_start_and_snapshot_gap(spark, scratch):
     store = RetentionStore(scratch)
-    trips = typed_trips(fixture_raw(spark))
+    trips = typed_trips(example_raw(spark))
     run_unique_users(spark, trips, store, DAY)
     assert store.snapshot(spark, DAY).count() == 7
     with pytest.raises(FileNotFoundError, match=str(DAY + dt.timedelta(days=1))):
@@ -159,7 +159,7 @@ def test_cold_start_and_snapshot_gap(spark, scratch):
 
 def test_null_rider_and_null_zip_survive(spark, scratch):
     store = seeded_store(spark, scratch)
-    raw = fixture_raw(spark).unionByName(
+    raw = example_raw(spark).unionByName(
         spark.createDataFrame([raw_row(None, "n/a", "3", "4", None, "unknown")], RAW_TRIP_SCHEMA)
     )
     run_daily(spark, raw, store, DAY)
@@ -173,7 +173,7 @@ def test_null_rider_and_null_zip_survive(spark, scratch):
 
 def test_rerun_replaces_only_its_day(spark, scratch):
     store = seeded_store(spark, scratch)
-    trips = typed_trips(fixture_raw(spark))
+    trips = typed_trips(example_raw(spark))
     run_retention(spark, trips, store, DAY, 1)
     run_unique_users(spark, trips, store, DAY)
     run_retention(spark, trips, store, DAY, 1)

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns exactly what the SQL states
+"""Every query with an expected-result SQL statement returns exactly what the SQL states
 (DuckDB over the same tables), at the smallest scale."""
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,mod,sql_mod", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, small_dir, duck_small, name, mod, sql_mod):
+def test_matches_expected_sql(spark, small_dir, duck_small, name, mod, sql_mod):
     actual = getattr(mod, name)(spark, small_dir).toPandas()
     expected = duck_small.execute(getattr(sql_mod, f"{name.upper()}_SQL")).df()
     assert_same_rows(actual, expected)
 
 
-def test_every_reference_has_a_query():
+def test_every_expected_result_has_a_query():
     assert len(CASES) >= 70
 
 
@@ -41,7 +41,7 @@ def duck_odd(odd_dir):
 
 
 @pytest.mark.parametrize("name,mod,sql_mod", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, mod, sql_mod):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, duck_odd, name, mod, sql_mod):
     actual = getattr(mod, name)(spark, odd_dir).toPandas()
     expected = duck_odd.execute(getattr(sql_mod, f"{name.upper()}_SQL")).df()
     assert_same_rows(actual, expected)
