@@ -102,3 +102,33 @@ def test_approximate_station_riders_within_three_percent(spark, data_root):
     )
     rel = (approx.approx_riders - exact.n).abs() / exact.n.clip(lower=1)
     assert rel.max() <= 0.03
+
+
+def test_forecast_beats_a_constant_on_held_out_days(spark, data_root):
+    from ridecohort.operators.models import station_demand_forecast
+
+    w = Warehouse.at(spark, f"{data_root}/sf0.01")
+    trips = w.trips()
+    last = trips.agg(F.max("start_date")).first()[0]
+    import datetime as dt
+
+    # Whole days only: the last partitions hold few late rows, so hold out the week before them.
+    daily = trips.groupBy("start_date").count().toPandas()
+    full_days = sorted(daily[daily["count"] >= 0.5 * daily["count"].median()].start_date)
+    end = full_days[-1]
+    cut = end - dt.timedelta(days=7)
+    history = trips.where(F.col("start_date") <= F.lit(cut))
+    forecast = station_demand_forecast(history, w.stations()).toPandas()
+    actual = (
+        trips.where((F.col("start_date") > F.lit(cut)) & (F.col("start_date") <= F.lit(end)))
+        .where(F.col("start_station_id").isNotNull())
+        .groupBy(F.col("start_station_id").alias("station_id"), F.col("start_date").alias("forecast_date"))
+        .count()
+        .toPandas()
+    )
+    merged = forecast.merge(actual, on=["station_id", "forecast_date"], how="left").fillna({"count": 0})
+    hist = history.where(F.col("start_station_id").isNotNull()).groupBy("start_date").count().toPandas()
+    constant = hist["count"].mean() / forecast.station_id.nunique()
+    model_err = (merged.predicted_departures - merged["count"]).abs().mean()
+    base_err = (constant - merged["count"]).abs().mean()
+    assert last >= end and model_err < base_err
