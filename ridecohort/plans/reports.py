@@ -257,14 +257,23 @@ def partition_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.partition_coverage_report(w.raw_trips(), w.snapshots(), w.route_averages())
 
 
+def ingest_partition(spark: SparkSession, data_dir: str, day=FIRST_DAY) -> tuple[DataFrame, DataFrame]:
+    """Typed trips of one partition day and their report: rows, and rows whose
+    start time or duration did not parse (counted from the raw text, so a
+    missing value and an unreadable one both count)."""
+    raw = on_day(_w(spark, data_dir).raw_trips(), day)
+    typed = typed_trips(raw)
+    return typed, ingest_report(typed)
+
+
 def ingest_trips(spark: SparkSession, data_dir: str, day=FIRST_DAY) -> DataFrame:
-    """Typed trips of one partition day."""
-    return typed_trips(on_day(_w(spark, data_dir).raw_trips(), day))
+    """Typed trips of one partition day (rows never dropped)."""
+    return ingest_partition(spark, data_dir, day)[0]
 
 
 def ingest_report(typed: DataFrame) -> DataFrame:
-    """Rows and rows with an unreadable time or duration, of ingested typed trips."""
-    return typed.agg(
+    """Per partition day: rows, rows with an unreadable time, rows with an unreadable duration."""
+    return typed.groupBy("start_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("start_timestamp").isNull()).alias("unreadable_times"),
         F.count_if(F.col("duration_sec").isNull()).alias("unreadable_durations"),

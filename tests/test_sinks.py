@@ -64,3 +64,17 @@ def test_restatement_matches_a_fresh_run(spark, small_dir, scratch):
     b = fresh.all_retention(spark).exceptAll(store.all_retention(spark)).count()
     assert a == 0 and b == 0
     assert store.snapshot(spark, last).exceptAll(fresh.snapshot(spark, last)).count() == 0
+
+
+def test_ingest_reports_unreadable_values(spark, small_dir, duck_small):
+    from ridecohort.plans.reports import ingest_partition
+
+    typed, report = ingest_partition(spark, small_dir, dt.date(2024, 3, 1))
+    row = report.first()
+    assert row["rows"] == typed.count()
+    assert row["unreadable_times"] == typed.where(F.col("start_timestamp").isNull()).count()
+    expected = duck_small.execute(
+        "SELECT count(*) FILTER (TRY_CAST(duration_sec AS DOUBLE) IS NULL) FROM trip_logs "
+        "WHERE start_date = DATE '2024-03-01'"
+    ).fetchone()[0]
+    assert row["unreadable_durations"] == expected
