@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ridecohort.functions import SECONDS_PER_DAY, as_date, calendar_days, elapsed_days, parse_timestamp
 from ridecohort.operators.users import trips_since
 from ridecohort.operators.usage import daily_route_average
-from ridecohort.sources.schemas import FLAG_COLUMNS, HORIZONS, KEYS, check_horizon
+from ridecohort.sources.schemas import HORIZONS, KEYS, check_horizon
 
 
 def tenure(later: Column | str, first: Column | str, basis: str = "elapsed") -> Column:
@@ -256,7 +256,6 @@ def retention_summary(backfill: DataFrame, horizons=HORIZONS) -> DataFrame:
 
 
 __all__ = [
-    "FLAG_COLUMNS",
     "agg_retention_flags",
     "day_retention",
     "distinct_returners",

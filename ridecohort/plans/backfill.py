@@ -23,17 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecohort.operators import retention as R
-from ridecohort.operators.users import (
-    first_seen,
-    first_seen_by_day,
-    seed_snapshot,
-    snapshot_chain,
-    trips_since,
-)
+from ridecohort.operators.users import first_seen_by_day, seed_snapshot, snapshot_chain, trips_since
 from ridecohort.plans.jobs import RetentionStore, USERS_SCHEMA
 from ridecohort.session import fresh_dir
-from ridecohort.sources.readers import read_table, typed_snapshot
-from ridecohort.sources.schemas import HORIZONS, KEYS, RETENTION_SCHEMA
+from ridecohort.sources.readers import read_table
+from ridecohort.sources.schemas import FLAG_COLUMNS, HORIZONS, KEYS, RETENTION_SCHEMA
 from ridecohort.sources.upsert import read_min_table, upsert_min
 from ridecohort.sources.writers import list_partitions, overwrite_partitions
 from ridecohort.tables import FIRST_DAY, SEED_DAY, Warehouse, last_day, last_day_value
@@ -41,7 +35,7 @@ from ridecohort.tables import FIRST_DAY, SEED_DAY, Warehouse, last_day, last_day
 BACKFILL_SCHEMA = T.StructType(
     RETENTION_SCHEMA.fields + [T.StructField("horizon", T.IntegerType())]
 )
-BACKFILL_COLUMNS = ["start_date", "horizon", *KEYS, "avg_duration_sec", *R.FLAG_COLUMNS]
+BACKFILL_COLUMNS = ["start_date", "horizon", *KEYS, "avg_duration_sec", *FLAG_COLUMNS]
 
 
 def retention_rows(w: Warehouse, basis: str = "elapsed", horizons=HORIZONS) -> DataFrame:
@@ -249,12 +243,11 @@ def publish_table(spark: SparkSession, data_dir: str, table: str | None = None)
     table = table or "retention_" + path.rsplit("-", 1)[-1]
     publish(spark, retention_rows(w), table, path)
     cols = ", ".join(["date_format(start_date, 'yyyy-MM-dd') AS start_date", "horizon", *KEYS,
-                      "avg_duration_sec", *R.FLAG_COLUMNS])
+                      "avg_duration_sec", *FLAG_COLUMNS])
     return spark.sql(f"SELECT {cols} FROM {table}")
 
 
 __all__ = [
-    "first_seen",
     "first_seen_upsert",
     "merge_trip_partitions",
     "publish",
@@ -265,6 +258,5 @@ __all__ = [
     "retention_rows",
     "retention_summary",
     "snapshot_chain_backfill",
-    "typed_snapshot",
     "write_snapshot_chain",
 ]

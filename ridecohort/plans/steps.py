@@ -19,14 +19,8 @@ from ridecohort.operators import users as U
 from ridecohort.operators.usage import daily_route_average
 from ridecohort.plans.jobs import RetentionStore, USERS_SCHEMA
 from ridecohort.session import fresh_dir
-from ridecohort.sources.readers import (
-    on_day,
-    read_table,
-    snapshot_of,
-    typed_trips,
-    with_parsed,
-)
-from ridecohort.sources.schemas import COLUMN_SETS, HORIZONS, KEYS, RETENTION_SCHEMA, select_column_set
+from ridecohort.sources.readers import on_day, read_table, typed_trips, with_parsed
+from ridecohort.sources.schemas import HORIZONS, KEYS, select_column_set
 from ridecohort.sources.writers import overwrite_partition
 from ridecohort.tables import FIRST_DAY, SEED_DAY, Warehouse
 
@@ -245,5 +239,3 @@ def sink_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         overwrite_partition(part.drop("horizon"), store.retention(n), lookback)
     return store.all_retention(spark)
 
-
-__all__ = ["COLUMN_SETS", "RETENTION_SCHEMA", "snapshot_of"]

@@ -23,7 +23,6 @@ from ridecohort.sources.schemas import (
     RAW_SNAPSHOT_SCHEMA,
     RAW_TRIP_SCHEMA,
     STATION_SCHEMA,
-    TRIP_SCHEMA,
     select_column_set,
 )
 
