@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +30,13 @@ from ridecohort.session import fresh_dir
 from ridecohort.sources.readers import read_table
 from ridecohort.sources.schemas import FLAG_COLUMNS, HORIZONS, KEYS, RETENTION_SCHEMA
 from ridecohort.sources.upsert import read_min_table, upsert_min
-from ridecohort.sources.writers import list_partitions, overwrite_partitions
+from ridecohort.sources.writers import (
+    has_completed_write,
+    list_partitions,
+    overwrite_partition,
+    overwrite_partitions,
+    partition_path,
+)
 from ridecohort.tables import FIRST_DAY, SEED_DAY, Warehouse, last_day, last_day_value
 
 BACKFILL_SCHEMA = T.StructType(
@@ -104,24 +111,33 @@ def write_snapshot_chain(
     last: dt.date,
     days_per_job: int = 7,
 ) -> None:
-    """Write ``users[D]`` for every day ``first_day..last``, in day order, in jobs of
-    ``days_per_job`` days.
+    """Write ``users[D]`` for every day ``first_day..last``: one partition per day,
+    in day order, resuming at the first day without a completed partition.
 
-    Each job starts from the last snapshot already written (or ``seed`` when none
-    is) and computes its days in one plan, so a restart resumes after the last
-    written day.
+    ``days_per_job`` days are computed in one plan from the last written snapshot
+    (or ``seed`` before any is written) and kept (memory, spilling to disk) while
+    their partitions are written one by one.
     """
-    done = [d for d in list_partitions(spark, store.snapshots, "snapshot_date") if d >= str(first_day)]
     start = first_day
     previous = seed
-    if done:
-        resume_after = dt.date.fromisoformat(done[-1])
-        start = resume_after + dt.timedelta(days=1)
-        previous = store.snapshot(spark, resume_after)
+    while start <= last and has_completed_write(
+        spark, partition_path(store.snapshots, start, "snapshot_date")
+    ):
+        previous = None
+        start += dt.timedelta(days=1)
+    if previous is None:
+        previous = store.snapshot(spark, start - dt.timedelta(days=1))
     while start <= last:
         end = min(last, start + dt.timedelta(days=days_per_job - 1))
-        chain = snapshot_chain(previous, trips_parsed, start, end)
-        overwrite_partitions(chain, store.snapshots, "snapshot_date", store.fmt)
+        chain = snapshot_chain(previous, trips_parsed, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            day = start
+            while day <= end:
+                rows = chain.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+                overwrite_partition(rows, store.snapshots, day, "snapshot_date", store.fmt)
+                day += dt.timedelta(days=1)
+        finally:
+            chain.unpersist()
         previous = store.snapshot(spark, end)
         start = end + dt.timedelta(days=1)
 

@@ -64,3 +64,21 @@ def test_first_seen_upsert_is_idempotent_and_order_free(spark, small_dir, scratc
     expected = first_seen(seed_snapshot(w.snapshots(), SEED_DAY), trips, None)
     expected = expected.withColumn("first_day", F.to_date("first_timestamp"))
     assert_same_rows(once, expected.toPandas())
+
+
+def test_snapshot_chain_resumes_after_a_stop(spark, small_dir, scratch):
+    from ridecohort.plans.backfill import write_snapshot_chain
+
+    w = Warehouse.at(spark, small_dir)
+    trips = w.trips().where(F.col("start_date") <= F.lit(LAST))
+    seed = seed_snapshot(w.snapshots(), SEED_DAY)
+    stopped = RetentionStore(f"{scratch}/stopped")
+    # A run stopped after the third day, then restarted.
+    write_snapshot_chain(spark, stopped, trips, seed, FIRST_DAY, dt.date(2024, 3, 3), days_per_job=2)
+    write_snapshot_chain(spark, stopped, trips, seed, FIRST_DAY, LAST, days_per_job=2)
+    whole = RetentionStore(f"{scratch}/whole")
+    write_snapshot_chain(spark, whole, trips, seed, FIRST_DAY, LAST)
+    day = FIRST_DAY
+    while day <= LAST:
+        assert_same_rows(stopped.snapshot(spark, day).toPandas(), whole.snapshot(spark, day).toPandas())
+        day += dt.timedelta(days=1)
