@@ -28,7 +28,7 @@ from ridecohort.session import shared_root
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-GROUPS = 32
+GROUPS = 256
 SMALL_SHARE = 8
 """Pieces up to this fraction (one in so many) of a sequence count as small."""
 CACHED_WORDS = 400_000

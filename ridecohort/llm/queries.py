@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecohort.llm.decontamination import benchmark_hits
+from ridecohort.llm.language import identify_languages, language_weights
 from ridecohort.llm.near_duplicates import near_duplicates
 from ridecohort.llm.packing import pack_documents
+from ridecohort.llm.quality import quality_weights, score_quality
 from ridecohort.llm.repeated_passages import remove_repeated_passages
+from ridecohort.llm.samples import fold
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +52,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles have a Jaccard similarity of 0.8 or more."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle=4)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of good quality for every document; every fourth fold is held out from training."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(4) == 2
+    weights = quality_weights(documents, _table(spark, data_dir, "labels").filter(~held_out))
+    scored = score_quality(documents, weights)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; every third fold is held out from training."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = fold(3) == 1
+    languages, weights = language_weights(documents, documents.filter(~held_out))
+    found = identify_languages(documents, languages, weights)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
