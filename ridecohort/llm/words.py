@@ -86,8 +86,11 @@ class Hasher:
         self.word_bytes = word_bytes
         self.up = self.down = np.ones(1, np.uint64)
 
-    def words(self, data: np.ndarray, bounds: np.ndarray) -> Words:
-        """Words of the texts that ``bounds`` cuts ``data`` into; positions count from its first byte."""
+    def words(self, data: np.ndarray, bounds: np.ndarray, stem: int = 0) -> tuple[Words, np.ndarray]:
+        """Words of the texts that ``bounds`` cuts ``data`` into; positions count from its first byte.
+
+        Also returns the hashes of the words' first ``stem`` bytes, if asked for.
+        """
         origin = int(bounds[0])
         data, bounds = data[origin : int(bounds[-1])], bounds - origin
         if len(data) + 1 > len(self.up):
@@ -105,13 +108,20 @@ class Hasher:
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[data] * self.up[: len(data)], out=total[1:])
         hashes = mix((total[end] - total[start]) * self.down[start])
-        return Words(hashes, np.searchsorted(start, bounds), start, end)
+        stop = np.minimum(end, start + stem)
+        stems = mix((total[stop] - total[start]) * self.down[start]) if stem else hashes
+        return Words(hashes, np.searchsorted(start, bounds), start, end), stems
 
     def columns(self, texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
         """The words of a string column: ranges of rows and what they hold."""
+        for low, high, words, _ in self.stemmed(texts, 0):
+            yield low, high, words
+
+    def stemmed(self, texts: pa.Array, stem: int) -> Iterator[tuple[int, int, Words, np.ndarray]]:
+        """Like :meth:`columns`, with the hashes of the words' first ``stem`` bytes."""
         data, bounds = text_bytes(texts)
         for low, high in slices(bounds):
-            yield low, high, self.words(data, bounds[low : high + 1])
+            yield low, high, *self.words(data, bounds[low : high + 1], stem)
 
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
