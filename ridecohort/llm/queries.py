@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from ridecohort.llm.decontamination import benchmark_hits
 from ridecohort.llm.language import identify_languages, language_weights
+from ridecohort.llm.language_model import score_documents
 from ridecohort.llm.near_duplicates import near_duplicates
 from ridecohort.llm.packing import pack_documents
 from ridecohort.llm.quality import quality_weights, score_quality
 from ridecohort.llm.repeated_passages import remove_repeated_passages
 from ridecohort.llm.samples import fold
+from ridecohort.llm.toxicity import score_toxicity, toxicity_model
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +72,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     languages, weights = language_weights(documents, documents.filter(~held_out))
     found = identify_languages(documents, languages, weights)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(10) == 0
+    found = score_documents(documents, documents.filter(~held_out))
+    return found.withColumn("held_out", held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic; every fourth fold is held out from training."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(4) == 2
+    scored = score_toxicity(documents, toxicity_model(documents, _table(spark, data_dir, "labels").filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
