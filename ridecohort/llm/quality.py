@@ -20,6 +20,8 @@ from ridecohort.llm.samples import labelled_sample
 from ridecohort.llm.words import slices, text_bytes
 
 SAMPLE_ROWS = 3000
+ACCEPTED = 0.7
+"""A document with at least this probability of good quality is accepted."""
 WIDTH, FILTERS, HIDDEN, CHUNK = 5, 16, 12, 256
 EPOCHS, BATCH, RATE = 6, 32, 0.01
 

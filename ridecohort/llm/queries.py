@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecohort.llm.decontamination import benchmark_hits
+from ridecohort.llm.fingerprints import compare_with_edits
 from ridecohort.llm.language import identify_languages, language_weights
 from ridecohort.llm.language_model import score_documents
 from ridecohort.llm.near_duplicates import near_duplicates
 from ridecohort.llm.packing import pack_documents
-from ridecohort.llm.quality import quality_weights, score_quality
+from ridecohort.llm.quality import ACCEPTED, quality_weights, score_quality
 from ridecohort.llm.repeated_passages import remove_repeated_passages
 from ridecohort.llm.samples import fold
 from ridecohort.llm.toxicity import score_toxicity, toxicity_model
@@ -62,7 +63,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(4) == 2
     weights = quality_weights(documents, _table(spark, data_dir, "labels").filter(~held_out))
     scored = score_quality(documents, weights)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +89,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(4) == 2
     scored = score_toxicity(documents, toxicity_model(documents, _table(spark, data_dir, "labels").filter(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-independent fingerprints of every document and of an edited form, and how alike they are."""
+    return compare_with_edits(_table(spark, data_dir, "documents"))
