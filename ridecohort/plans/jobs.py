@@ -37,6 +37,7 @@ from ridecohort.sources.readers import (
 from ridecohort.sources.schemas import AGG_SCHEMA, HORIZONS, KEYS, RETENTION_SCHEMA, check_horizon
 from ridecohort.sources.writers import (
     has_completed_write,
+    record_completed_write,
     list_partitions,
     overwrite_partition,
     overwrite_partitions,
@@ -242,6 +243,8 @@ def run_days(
     try:
         chain = snapshot_chain(previous, parsed, first, last)
         overwrite_partitions(chain, store.snapshots, "snapshot_date", store.fmt)
+        for i in range((last - first).days + 1):
+            record_completed_write(spark, partition_path(store.snapshots, first + dt.timedelta(days=i), "snapshot_date"))
         aggs_new = daily_route_average(parsed)
         if agg_days is not None:
             aggs_new = aggs_new.where(F.col("start_date").isin(*[F.lit(d) for d in agg_days]))
@@ -351,22 +354,24 @@ def bootstrap_store(
     day,
     horizons=HORIZONS,
 ) -> None:
-    """Initialise the stored inputs the jobs of ``day`` read, from history.
+    """Initialise what a new store lacks of the inputs that the jobs of ``day`` read, from history.
 
     Writes ``users[day-1]`` (seed snapshot plus trips filed from ``seed_day + 1``
     to ``day - 1``, in one aggregation) and the route rows of ``day - N`` for each
     horizon (stored aggregates before ``seed_day + 1``, else recomputed).
+
+    Stored partitions stay as they are. A store that holds any snapshot gets none
+    here, so a missing ``users[day-1]`` still stops the unique-users job.
     """
     d = _day(day)
     first_day = seed_day + dt.timedelta(days=1)
     prev = d - dt.timedelta(days=1)
-    seed = seed_snapshot(snapshots_raw, seed_day)
-    if prev <= seed_day:
-        users = seed
-    else:
-        users = first_seen(seed, trips_parsed, first_day, prev)
-    overwrite_partition(users, store.snapshots, prev, "snapshot_date", store.fmt)
-    lookbacks = sorted({d - dt.timedelta(days=n) for n in horizons})
+    if not list_partitions(spark, store.snapshots, "snapshot_date"):
+        seed = seed_snapshot(snapshots_raw, seed_day)
+        users = seed if prev <= seed_day else first_seen(seed, trips_parsed, first_day, prev)
+        overwrite_partition(users, store.snapshots, prev, "snapshot_date", store.fmt)
+    stored = set(list_partitions(spark, store.aggregates, "start_date"))
+    lookbacks = sorted({x for n in horizons if str(x := d - dt.timedelta(days=n)) not in stored})
     if not lookbacks:
         return
     aggs = route_aggregates(trips_parsed, stored_aggs, first_day, lookbacks[0], lookbacks[-1]).where(

@@ -68,16 +68,24 @@ def list_partitions(spark: SparkSession, root: str, partition_col: str) -> list[
     return sorted(values)
 
 
+def _marker(spark: SparkSession, leaf: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{leaf}/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def record_completed_write(spark: SparkSession, leaf: str) -> None:
+    """Mark partition folder ``leaf`` as finished, after the range write that made it has committed.
+
+    :func:`overwrite_partition` leaves this ``_SUCCESS`` marker by itself.
+    """
+    fs, path = _marker(spark, leaf)
+    fs.create(path, True).close()
+
+
 def has_completed_write(spark: SparkSession, leaf: str) -> bool:
-    """True when partition folder ``leaf`` holds a finished write.
+    """True when partition folder ``leaf`` carries the marker of a finished write.
 
-    A leaf written on its own carries a ``_SUCCESS`` marker; a partition written
-    by a dynamic partition overwrite is moved into place whole at commit, so
-    an existing folder with no in-progress ``_temporary`` work is complete too.
+    A folder alone proves nothing: a failed write can leave an empty one behind.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(leaf)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{leaf}/_SUCCESS")):
-        return True
-    return bool(fs.exists(path)) and not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{leaf}/_temporary"))
+    fs, path = _marker(spark, leaf)
+    return bool(fs.exists(path))
