@@ -28,14 +28,11 @@ def partition_bounds(parsed: DataFrame) -> DataFrame:
 def calendar(parsed: DataFrame, start_offset: int = 0, end_offset: int = 0, name: str = "day") -> DataFrame:
     """Every calendar day from the first partition day (+ ``start_offset``) to the
     last (+ ``end_offset``): one row per day, generated from one aggregated row."""
-    b = partition_bounds(parsed)
-    return b.select(
-        F.explode(
-            F.sequence(
-                F.date_add("first_day", start_offset), F.date_add("last_day", end_offset)
-            )
-        ).alias(name)
+    b = partition_bounds(parsed).select(
+        F.date_add("first_day", start_offset).alias("start"), F.date_add("last_day", end_offset).alias("end")
     )
+    # a sequence would count backwards from a start after its end
+    return b.where("start <= end").select(F.explode(F.sequence("start", "end")).alias(name))
 
 
 def per_rider_day(parsed: DataFrame) -> DataFrame:
@@ -100,6 +97,9 @@ def active_users_rolling(parsed: DataFrame, windows=(7, 28)) -> DataFrame:
                 *[(-one if m == n else zero).alias(f"w{m}") for m in windows],
             )
         )
+    # a partition day whose trips all lack a rider changes nothing but has a row of its own
+    days = parsed.select(F.col("start_date").alias("day")).distinct()
+    deltas = deltas.unionByName(days.select("day", zero.alias("dau"), *[zero.alias(f"w{n}") for n in windows]))
     per_day = deltas.groupBy("day").agg(
         F.sum("dau").alias("dau"), *[F.sum(f"w{n}").alias(f"w{n}") for n in windows]
     )
@@ -108,7 +108,6 @@ def active_users_rolling(parsed: DataFrame, windows=(7, 28)) -> DataFrame:
     covered = per_day.select(
         "day", "dau", *[F.sum(f"w{n}").over(run).alias(f"w{n}") for n in windows]
     )
-    days = parsed.select(F.col("start_date").alias("day")).distinct()
     out = days.join(covered, "day", "left").select(
         F.col("day").alias("start_date"),
         F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"),

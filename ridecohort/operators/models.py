@@ -84,6 +84,7 @@ def first_day_features(parsed: DataFrame, users: DataFrame) -> DataFrame:
         F.max((stype == "customer").cast("int")).alias("is_customer"),
         F.avg(F.when(F.col("dur") > 0, F.log1p("dur"))).alias("mean_log_duration"),
         F.avg(F.col("dur").isNull().cast("double")).alias("unreadable_share"),
+        F.hour(F.min("ts")).cast("double").alias("first_hour"),
         F.countDistinct("start_station_id").alias("stations"),
     )
     return firsts.join(feats, "user_id", "left").select(
@@ -95,7 +96,7 @@ def first_day_features(parsed: DataFrame, users: DataFrame) -> DataFrame:
         F.coalesce("is_customer", F.lit(0)).cast("double").alias("is_customer"),
         F.coalesce("mean_log_duration", F.lit(6.5)).alias("mean_log_duration"),
         F.coalesce("unreadable_share", F.lit(0.0)).alias("unreadable_share"),
-        F.hour("first_timestamp").cast("double").alias("first_hour"),
+        F.coalesce("first_hour", F.lit(12.0)).alias("first_hour"),
         (F.weekday("cohort_date") >= 5).cast("double").alias("weekend"),
         F.coalesce("stations", F.lit(0)).cast("double").alias("stations"),
     )
@@ -214,51 +215,43 @@ def trip_duration_model(parsed: DataFrame, split_day: dt.date) -> DataFrame:
 
 
 def station_demand_forecast(
-    parsed: DataFrame, stations: DataFrame, horizon_days: int = 7, weeks: int = 4
+    parsed: DataFrame, stations: DataFrame, horizon_days: int = 7, half_life_days: float = 14.0
 ) -> DataFrame:
-    """Departures per station for each of the ``horizon_days`` days after the last
-    partition day: the mean departures of the same weekday over the last ``weeks``
-    weeks (days without departures count as 0), scaled by the station's recent
-    level against the same weeks."""
-    last = parsed.select(F.max("start_date")).scalar()
-    hist_days = 7 * weeks
+    """Departures per station for each of the ``horizon_days`` days after the last complete day.
+
+    The forecast is the weighted mean of the departures on all earlier days of the same
+    weekday, days without departures included; a day's weight halves every
+    ``half_life_days``. Trips count on the day they started, whenever they were
+    filed. The last complete day is the last one with trips filed on the day itself: later
+    partitions hold only late records.
+    """
+    started = parsed.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
+    first, last = F.col("first"), F.col("last")
+    span = started.where(F.col("day") == F.col("start_date")).agg(F.min("day").alias("first"), F.max("day").alias("last"))
     departures = (
-        parsed.where(F.col("start_station_id").isNotNull())
-        .where(F.col("start_date") > F.date_sub(last, hist_days))
-        .groupBy(F.col("start_station_id").alias("station_id"), "start_date")
+        started.where(F.col("start_station_id").isNotNull())
+        .groupBy(F.col("start_station_id").alias("station_id"), "day")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    ids = stations.select("station_id").unionByName(departures.select("station_id")).distinct()
-    # Station x day grid of the history window (stations are a dimension table).
-    grid = ids.select(
-        "station_id", F.explode(F.sequence(F.date_sub(last, hist_days - 1), last)).alias("start_date")
-    )
-    history = grid.join(departures, ["station_id", "start_date"], "left").withColumn(
-        "n", F.coalesce("n", F.lit(0))
-    )
-    by_weekday = history.groupBy("station_id", F.weekday("start_date").alias("wd")).agg(
-        F.avg("n").alias("mean_wd")
+    weight = F.pow(F.lit(0.5), F.datediff(last, "day") / F.lit(half_life_days))
+    # one row, and one row per day: both grow with the calendar only
+    days = span.where("first <= last").select("last", F.explode(F.sequence(first, last)).alias("day"))
+    totals = days.groupBy(F.weekday("day").alias("wd")).agg(F.sum(weight).alias("total"))
+    weighted = (
+        departures.join(F.broadcast(days), "day")
+        .groupBy("station_id", F.weekday("day").alias("wd"))
+        .agg(F.sum(F.col("n") * weight).alias("n"))
     )
-    recent = history.groupBy("station_id").agg(
-        F.avg(F.when(F.col("start_date") > F.date_sub(last, 7), F.col("n"))).alias("last_week"),
-        F.avg("n").alias("all_weeks"),
+    ahead = span.where("first <= last").select(
+        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("forecast_date")
     )
-    out = (
-        ids.select(
-            "station_id",
-            F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("forecast_date"),
-        )
+    ids = stations.select("station_id").unionByName(departures.select("station_id")).distinct()
+    return (
+        ids.crossJoin(F.broadcast(ahead))  # a few days for each station
         .withColumn("wd", F.weekday("forecast_date"))
-        .join(by_weekday, ["station_id", "wd"], "left")
-        .join(recent, "station_id", "left")
-    )
-    trend = F.when(F.col("all_weeks") > 0, F.col("last_week") / F.col("all_weeks")).otherwise(F.lit(1.0))
-    # Damp the level adjustment halfway towards 1 to avoid chasing one week's noise.
-    level = (F.lit(1.0) + trend) / 2
-    return out.select(
-        "station_id",
-        "forecast_date",
-        (F.coalesce("mean_wd", F.lit(0.0)) * level).alias("predicted_departures"),
+        .join(weighted, ["station_id", "wd"], "left")
+        .join(F.broadcast(totals), "wd", "left")
+        .select("station_id", "forecast_date", F.coalesce(F.col("n") / F.col("total"), F.lit(0.0)).alias("predicted_departures"))
     )
 
 

@@ -237,8 +237,10 @@ def publish(
     """Publish ``rows`` as a Parquet catalog table partitioned by ``partition_cols``.
 
     The first publish creates the table at ``path``; later ones replace only the
-    partitions present in ``rows`` (dynamic partition overwrite).
+    partitions present in ``rows`` (dynamic partition overwrite). Rows are
+    rebalanced by partition first, so that each gets few files.
     """
+    rows = rows.hint("rebalance", *partition_cols)
     if not spark.catalog.tableExists(table):
         (
             rows.write.format("parquet")
@@ -248,8 +250,13 @@ def publish(
         )
         return
     columns = spark.table(table).columns
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.select(*columns).write.insertInto(table, overwrite=True)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.select(*columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
 
 
 def publish_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
