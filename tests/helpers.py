@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+TABLES = ["trip_logs", "rider_snapshots", "route_averages", "bike_stations"]
+
 
 def _fmt(v) -> str:
     if v is None or v is pd.NA or v is pd.NaT:
@@ -35,3 +38,10 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
     assert len(a) == len(e), f"{len(a)} rows != {len(e)} expected"
     diff = [x for x, y in zip(a, e) if x != y][:5]
     assert a == e, f"first differing rows: {diff}"
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con

@@ -1,5 +1,5 @@
-"""The five daily jobs on a nine-trip example day, and the edge cases of the
-retention rule. All rows here are small inputs made up for the tests."""
+"""The five daily jobs on a published example day of nine trips with its snapshot and
+route rows, and the edge cases of the retention rule on rows made up for the tests."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck_for
 from ridecohort.plans import backfill, backfill_sql, daily, daily_sql, reports, reports_sql, steps, steps_sql
 
 PAIRS = [(reports, reports_sql), (daily, daily_sql), (backfill, backfill_sql), (steps, steps_sql)]
@@ -35,8 +35,6 @@ def odd_dir(data_root):
 
 @pytest.fixture(scope="module")
 def duck_odd(odd_dir):
-    from conftest import duck_for
-
     return duck_for(odd_dir)
 
 
