@@ -31,9 +31,8 @@ END_ID = 0
 GROUPS = 256
 SMALL_SHARE = 8
 """Pieces up to this fraction (one in so many) of a sequence count as small."""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
-_TWO_SPACES = re.compile(r"\s\s|^\s|\s$")
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -58,15 +57,15 @@ class TokenIds:
         self.tokenizer = _tokenizer(path)
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _cut(text: str) -> list[str]:
+        if "\0" not in text and " ".join(text.split()) == text.replace("\n", " "):  # white space stands singly
+            return text.replace(" ", "\0 ").split("\0")
+        first, *others = _SAFE_CUT.split(text)
+        return [first, *(" " + x for x in others)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = []
-        for text in texts:
-            if not text:
-                parts.append([])
-                continue
-            cut = _SAFE_CUT.split(text) if _TWO_SPACES.search(text) else text.split(" ")
-            cut[1:] = [" " + x for x in cut[1:]]
-            parts.append(cut)
+        parts = [self._cut(text) if text else [] for text in texts]
         new = list(set().union(*parts).difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
