@@ -62,13 +62,15 @@ def _place(known: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _count(sample: list[tuple[str, object]]) -> ToxicityModel:
     """Both models, without the logistic function."""
     labels = np.array([int(y) for _, y in sample], np.int64)
-    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros((0, 2), np.int64))]
     for low, first, hashes, stems in _stemmed(pa.array([t for t, _ in sample], pa.string())):
-        parts.append((hashes, stems, np.repeat(labels[low : low + len(first) - 1], np.diff(first))))
-    tokens, token_stems, classes = (np.concatenate(x) for x in zip(*parts))
-    words, example, which = np.unique(tokens, return_index=True, return_inverse=True)
-    stems, stem = np.unique(token_stems[example], return_inverse=True)
-    counts = np.stack([np.bincount(which[classes == k], minlength=len(words)) for k in (0, 1)], axis=1)
+        classes = np.repeat(labels[low : low + len(first) - 1], np.diff(first))
+        own, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+        parts.append((own, stems[example], np.bincount(2 * which + classes, minlength=2 * len(own)).reshape(-1, 2)))
+    found, found_stems, found_counts = (np.concatenate(x) for x in zip(*parts))
+    words, example, which = np.unique(found, return_index=True, return_inverse=True)
+    stems, stem = np.unique(found_stems[example], return_inverse=True)
+    counts = np.stack([np.bincount(which, found_counts[:, k], len(words)) for k in (0, 1)], axis=1)
     kinds = np.stack([np.bincount(stem, counts[:, k] > 0, len(stems) + 1) for k in (0, 1)], axis=1)
 
     total, kinds_total = np.maximum(counts.sum(axis=0), 1), np.maximum(kinds.sum(axis=0), 1)
