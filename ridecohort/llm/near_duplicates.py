@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecohort.llm.components import components
@@ -83,6 +83,24 @@ def _list_keys(sketch: Column) -> Column:
     )
 
 
+def _alone(hashes: DataFrame) -> DataFrame:
+    """How many hashes of each document no other document has, as ``(doc_id, alone)``; from ``(doc_id, hash)``."""
+    holders = hashes.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    return holders.filter("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("alone"))
+
+
+def _set_hashes(documents: DataFrame, shingle: int) -> DataFrame:
+    """The full shingle sets of ``documents``, as ``(doc_id, hash)``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(NOT_SPACE)
+        for batch in batches:
+            for doc_id, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), hasher, shingle)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], ["doc_id", "hash"])
+
+    return documents.select("doc_id", "text").mapInArrow(read, "doc_id long, hash long")
+
+
 def _estimate(one: Column, two: Column) -> Column:
     """Similarity of two sets, estimated on the sketch of their union."""
     union = F.slice(F.array_sort(F.array_union(one, two)), 1, SKETCH)
@@ -121,6 +139,57 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, shingle: int, similarity:
     )
 
 
+def _split(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that several components share, and the component with most rows there."""
+    sizes = rows.groupBy(key, "component").agg(F.count("*").alias("size"))
+    main = F.max_by("component", F.struct("size", "component")).alias("main")
+    return sizes.groupBy(key).agg(main, F.count("*").alias("parts")).filter("parts > 1").select(key, "main").checkpoint()
+
+
+def _apart(listed: DataFrame, found: DataFrame, classes: DataFrame, documents: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) in different components that could be as similar as asked, among documents that share a list with another component.
+
+    The full sets are put in order, the rarest shingles first. Two sets that must
+    have ``m`` shingles in common have one among the first ``n - m + 1`` of each, n
+    being its size. In the many altered copies of one text that lie just below
+    the threshold, these first ones are what each has alone, so they are not
+    compared with each other.
+    """
+    component = F.coalesce("component", "doc_id").alias("component")
+    placed = listed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", component).checkpoint()
+    asked = placed.join(_split(placed, "key"), "key").select("doc_id", "component").distinct().checkpoint()
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(asked, "doc_id").dropDuplicates(["doc_id"])
+    hashes = _set_hashes(texts, shingle).checkpoint()
+    holders = hashes.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).checkpoint()
+    alone = holders.filter("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
+    sizes = (
+        asked.join(classes.select("doc_id", F.col("n_shingles").alias("n")), "doc_id")
+        .join(alone, "doc_id", "left")
+        .select("doc_id", "component", "n", F.coalesce("alone", F.lit(0)).alias("alone"))
+        .filter(F.col("n") - F.col("alone") >= similarity * F.col("n") - 1e-6)
+    )
+    place = F.col("alone") + F.row_number().over(Window.partitionBy("doc_id").orderBy("holders", "hash"))
+    first = (
+        hashes.join(sizes, "doc_id")
+        .join(holders.filter("holders > 1").select("hash", "holders"), "hash")
+        .withColumn("place", place)
+        .filter(F.col("place") <= F.col("n") * (1 - similarity) + 1 + 1e-6)
+        .select("hash", "doc_id", "component", "n", "place")
+        .checkpoint()
+    )
+    first = first.join(_split(first, "hash"), "hash").checkpoint()
+    one, two = first.filter("component != main").alias("one"), first.alias("two")
+    common = similarity / (1 + similarity) * (F.col("one.n") + F.col("two.n")) - 1e-6
+    return (
+        one.join(two, "hash")
+        .filter("one.component != two.component AND (two.component = two.main OR one.doc_id < two.doc_id)")
+        .filter(F.least(F.col("one.n") - F.col("one.place"), F.col("two.n") - F.col("two.place")) + 1 >= common)
+        .select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``similarity`` or more.
 
@@ -131,9 +200,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, similarity: float =
 
     Documents with equal sets form a class first, and only its smallest doc_id goes
     on. In each inverted list every class is then compared with one other only, the
-    list's hub. Most of a large group ends up in one component this way; what remains are
-    pairs of classes that share a list but no component yet, and each of these is
-    compared. So no link between components is lost, while pairs inside a
+    list's hub. Most of a large group ends up in one component this way. What remains are
+    classes that share a list with another component; their full sets are searched for
+    every further pair between components. So no link between components is lost, while pairs inside a
     component, whose number is the square of its size, never arise.
 
     Texts that are null, empty or without words link with nothing. Rows without a
@@ -149,26 +218,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, similarity: float =
     classes = read.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
     classes = classes.select("doc_id", *same, "sketch").checkpoint()
 
-    listed = classes.select("doc_id", F.explode(F.array_distinct(_list_keys(F.col("sketch")))).alias("key"))
+    # Every hash that the sketch of a pair's union shares stands in both sketches, so _likely() would refuse all pairs of the rest.
+    lonely = _alone(classes.select("doc_id", F.explode("sketch").alias("hash")))
+    shared = 1 - F.coalesce("alone", F.lit(0)) / F.size("sketch")
+    able = classes.join(lonely, "doc_id", "left").filter(shared >= similarity - ESTIMATE_MARGIN).drop("alone").checkpoint()
+
+    listed = able.select("doc_id", F.explode(F.array_distinct(_list_keys(F.col("sketch")))).alias("key"))
     hubs = listed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last").select("key", "hub")
-    listed = listed.join(hubs, "key").checkpoint()
-    tried = _likely(listed.filter("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), classes, similarity).checkpoint()
+    listed = listed.join(hubs.checkpoint(), "key").checkpoint()
+    tried = _likely(listed.filter("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), able, similarity).checkpoint()
     links = _confirmed(tried, documents, shingle, similarity).distinct().checkpoint()
 
-    found = components(links)
-    placed = listed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-    placed = placed.join(split, "key")
-    other = placed.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    apart = (
-        placed.withColumnRenamed("doc_id", "a")
-        .join(other, "key")
-        .filter("a < b AND component != other")
-        .select("a", "b")
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = _confirmed(_likely(apart, classes, similarity), documents, shingle, similarity)
+    apart = _apart(listed, components(links), able, documents, shingle, similarity).join(tried, ["a", "b"], "left_anti")
+    more = _confirmed(_likely(apart, able, similarity), documents, shingle, similarity)
     linked = components(links.union(more)).withColumnRenamed("node", "class_id")
 
     member = classes.select(*same, F.col("doc_id").alias("class_id")).join(linked, "class_id", "left")

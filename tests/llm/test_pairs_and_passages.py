@@ -75,6 +75,19 @@ def test_near_duplicates_match_all_pairs(spark, corpus, shingle):
     assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)]
 
 
+def test_near_duplicates_keep_links_among_copies_around_the_threshold(spark):
+    # made up for the test: copies of one text, some altered again, most of them just above or below 0.8
+    rng = random.Random(8)
+    base = words_of(rng, 150)
+    first = [edited(rng, base, rng.randint(0, 9)) for _ in range(120)]
+    again = [edited(rng, words, rng.randint(1, 4)) for words in first[:60]]
+    rows = list(enumerate(" ".join(w) for w in rng.sample(first + again, 180)))
+    groups = expected_groups(rows, 4)
+    assert 20 < len(set(groups.values())) < 120
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups
+
+
 def test_near_duplicates_edge_tables(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     twice = spark.createDataFrame([(3, "p q r s t u")] * 2 + [(5, "P q r s T u")], "doc_id long, text string")
