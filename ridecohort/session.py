@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every query needs for correct and scalable plans:
 # times are UTC wall-clock text, and adaptive execution re-plans joins and
@@ -47,3 +47,10 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run's outputs."""
     return f"{shared_root(spark)}/ridecohort/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """``table``, computed once and read from a new folder under the shared root."""
+    path = fresh_dir(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ridecohort.llm.language import fit_language, language_shares
-from ridecohort.llm.language_model import sample_probabilities
+from ridecohort.llm.language_model import STRENGTH, Model, sample_tables, score_documents
 from ridecohort.llm.quality import fit_quality, quality_scores
 from ridecohort.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -36,7 +37,41 @@ def test_toxicity_finds_a_learned_word_and_takes_empty_texts():
     assert toxicity_scores(fit_toxicity([]), pa.array(["x", None])).tolist() == [0.5, 0.5]
 
 
-def test_next_symbol_probabilities_are_distributions():
-    counts = np.random.default_rng(1).poisson(3, (12, 12)) * np.eye(12, k=1, dtype=int) * 50
-    found = sample_probabilities(counts)
-    assert np.allclose(found.sum(axis=1), 1) and (found > 0).all() and found[0].argmax() == 1
+def test_next_word_probabilities_are_distributions():
+    counts = np.random.default_rng(1).poisson(3, (12, 12)) * np.eye(12, k=1, dtype=int) * 50 + np.eye(12, k=-1, dtype=int) + np.eye(12, k=-11, dtype=int)
+    context, word = np.nonzero(counts)
+    n = counts[context, word]
+    first = np.ones(len(n))
+    model = Model(12, len(n), 0.5)
+    tables, _ = sample_tables(np.random.default_rng(0), model, (context, word, n, first), np.bincount(context)[context], np.bincount(word)[word], 12)
+    assert (tables >= 1).all() and (tables <= n).all()
+    model = model._replace(tables=tables.sum())
+    opened, sent = np.bincount(context, tables), np.bincount(word, tables)
+    found = np.tile(model.parent(sent), (12, 1))
+    found[context, word] *= 10 ** model.gain(n, tables, opened[context], sent[word])
+    backing = (STRENGTH + model.discount * opened) / (STRENGTH + counts.sum(axis=1))
+    found *= backing[:, None]
+    assert np.allclose(found.sum(axis=1) + backing * model.unseen(), 1) and (found > 0).all() and found[0].argmax() == 1
+
+
+@pytest.mark.parametrize("common", [400_000, 100, 0])
+def test_language_model_knows_successions_of_rare_words(spark, monkeypatch, common):
+    monkeypatch.setattr("ridecohort.llm.language_model.COMMON_WORDS", common)
+    monkeypatch.setattr("ridecohort.llm.language_model.COMMON_SUCCESSIONS", common)
+    # 600 pairs of words that always stand together, each as rare as the others
+    training = [(i, f"left{i} right{i} left{i} right{i}") for i in range(600)]
+    texts = [(i, f"left{i} right{i}") for i in range(600)] + [(1000 + i, f"left{i} right{(i + 1) % 600}") for i in range(600)] + [(None, None), (7000, "new")]
+    schema = "doc_id long, text string"
+    rows = score_documents(spark.createDataFrame(texts, schema), spark.createDataFrame(training, schema)).collect()
+    found = {r.doc_id: r for r in rows}
+    assert len(rows) == len(texts)
+    assert all(found[i].score > found[1000 + i].score + 1 for i in range(600))
+    assert all(abs(found[i].base_score - found[1000 + i].base_score) < 1e-9 for i in range(600))
+    assert {(r.n_tokens, r.n_known) for i, r in found.items() if i not in (None, 7000)} == {(3, 3)}
+    assert [(found[i].n_tokens, found[i].n_known, found[i].train_tokens) for i in (None, 7000)] == [(1, 1, 3000), (2, 1, 3000)]
+
+
+def test_language_model_without_training_texts(spark):
+    texts = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    (row,) = score_documents(texts, texts.limit(0)).collect()
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score == row.base_score == 0
