@@ -1,16 +1,16 @@
 """Removal of passages that an earlier document, or an earlier part of the same one, already holds.
 
-Texts are cut into units at line ends and sentence ends. A passage is a run of
-units just long enough to hold ``least_words`` words; one starts at every unit.
-Passages are normalised to their letters and digits in lower case, hashed and
-grouped over the whole table; every occurrence but the earliest ranked one goes.
-Runs of units find a shared paragraph wherever it stands, also inside a line, and
-leave short lines alone that many documents have in common.
+A passage is any run of ``least_words`` words, wherever it begins; what is cut out of a
+text is all that its repeated passages cover, so the whole of every longer run too. Words are
+compared by their letters and digits in lower case, whatever stands between them.
+
+Each passage has a fingerprint, the smallest hash of the shorter runs of words in it, which
+neighbouring passages mostly have in common. Fingerprints are grouped over the whole table
+first; only the passages whose fingerprint occurs again are then grouped themselves.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,55 +19,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridecohort.llm.words import ALPHANUMERIC, Hasher, mix, text_bytes
-from ridecohort.session import shared_root
+from ridecohort.llm.words import ALPHANUMERIC, Hasher, Words, mix, ngrams, text_bytes
+from ridecohort.session import shared_root, stored
 
 LEAST_WORDS = 20
 
-_UNIT_END = re.compile(rb"\n+|[.!?]+[ \t\r\n]+")
 _SPANS = "array<struct<start:long,end:long>>"
 
 
-def _passages(texts: pa.Array, hasher: Hasher, least_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text with passages: its row, their hashes, and their first and last byte bounds."""
-    data, bounds = text_bytes(texts)
-    for low, high, words in hasher.columns(texts):
-        total = np.zeros(len(words.hashes) + 1, np.uint64)
-        np.cumsum(words.hashes * hasher.up[: len(words.hashes)], out=total[1:])
-        for i in range(high - low):
-            first, last = int(words.first[i]), int(words.first[i + 1])
-            if last - first < least_words:
-                continue
-            offset = bounds[low + i] - bounds[low]
-            text = data[bounds[low + i] : bounds[low + i + 1]].tobytes()
-            ends = np.array([m.end() for m in _UNIT_END.finditer(text)], np.int64)
-            inner = first + np.searchsorted(words.start[first:last], ends + offset)
-            units = np.unique(np.concatenate([[first], inner, [last]]))
-            start = units[:-1]
-            end = units[np.minimum(np.searchsorted(units, start + least_words), len(units) - 1)]
-            full = end - start >= least_words
-            start, end = start[full], end[full]
-            if len(start):
-                hashes = mix((total[end] - total[start]) * hasher.down[start] + (end - start).astype(np.uint64))
-                stop = np.where(end == last, len(text), words.start[np.minimum(end, last - 1)] - offset)
-                yield low + i, hashes.view(np.int64), words.start[start] - offset, stop
+def _passages(words: Words, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every passage: its first word, its text, its fingerprint, and the word where that was found."""
+    size = max(1, least_words // 2)
+    grams = ngrams(words.hashes, size)
+    count = max(len(words.hashes) - least_words + 1, 0)
+    least, place = grams[:count].copy(), np.arange(count)
+    for i in range(1, least_words - size + 1):
+        less = np.flatnonzero(grams[i : i + count] < least)
+        least[less], place[less] = grams[less + i], less + i
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[:count]
+    first = np.flatnonzero(np.arange(count) + least_words <= words.first[text + 1])
+    return first, text[first], least[first], place[first]
 
 
-def occurrences(documents: DataFrame, least_words: int) -> DataFrame:
-    """Every passage as ``(digest, doc_id, start, end)``, in bytes of the text."""
+def fingerprints(documents: DataFrame, least_words: int) -> DataFrame:
+    """``(digest, doc_id, place)``: where the texts' passages have their fingerprints."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(ALPHANUMERIC)
         for batch in batches:
-            found = list(_passages(batch.column(1), hasher, least_words))
-            if found:
-                rows, hashes, start, end = zip(*found)
-                row = np.repeat(rows, [len(h) for h in hashes])
-                columns = [np.concatenate(hashes), batch.column(0).take(pa.array(row)), np.concatenate(start), np.concatenate(end)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["digest", "doc_id", "start", "end"])
+            for low, _, words in hasher.columns(batch.column(1)):
+                _, text, least, place = _passages(words, least_words)
+                new = np.flatnonzero(np.diff(place, prepend=-1))
+                own = batch.column(0).take(pa.array(low + text[new]))
+                yield pa.RecordBatch.from_arrays([pa.array(least[new].view(np.int64)), own, pa.array(place[new] - words.first[text[new]])], ["digest", "doc_id", "place"])
 
-    ranked = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    return ranked.mapInArrow(read, "digest long, doc_id long, start long, end long")
+    return documents.mapInArrow(read, "digest long, doc_id long, place long")
+
+
+def occurrences(documents: DataFrame, least_words: int) -> DataFrame:
+    """Passages with one of their text's ``digests``, as ``(passage, doc_id, start, end)`` in bytes of the text."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(ALPHANUMERIC)
+        for batch in batches:
+            asked = batch.column(2)
+            bounds = np.concatenate([[0], np.cumsum(asked.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+            digests = asked.flatten().to_numpy().view(np.uint64)
+            _, texts = text_bytes(batch.column(1))
+            for low, high, words in hasher.columns(batch.column(1)):
+                first, text, least, _ = _passages(words, least_words)
+                of_text = np.repeat(np.arange(high - low), np.diff(bounds[low : high + 1]))
+                known = mix(digests[bounds[low] : bounds[high]] + mix(of_text))
+                again = np.isin(mix(least + mix(text)), known)
+                first, text = first[again], text[again]
+                after, origin = first + least_words, texts[low + text] - texts[low]
+                # a passage ends where the next word starts, or with the text
+                end = np.where(after == words.first[text + 1], texts[low + text + 1] - texts[low], words.start[np.minimum(after, len(words.start) - 1)])
+                columns = [ngrams(words.hashes, least_words)[first].view(np.int64), batch.column(0).take(pa.array(low + text)), words.start[first] - origin, end - origin]
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["passage", "doc_id", "start", "end"])
+
+    return documents.mapInArrow(read, "passage long, doc_id long, start long, end long")
 
 
 def _cut(text: bytes, spans: list[dict]) -> tuple[str, list[dict]]:
@@ -87,13 +98,24 @@ def _cut(text: bytes, spans: list[dict]) -> tuple[str, list[dict]]:
     return "".join(kept) + text[at:].decode(), removed
 
 
+def _repeated(found: DataFrame, key: str, place: str) -> DataFrame:
+    """The values of ``key`` that occur at several places, and the earliest of these.
+
+    Stored, so that a join with ``found`` can deal the rows of one frequent value to several tasks.
+    """
+    own = F.struct("doc_id", place, *(["end"] if "end" in found.columns else []))
+    ends = found.groupBy(key).agg(F.min(own).alias("earliest"), F.max(own).alias("latest"))
+    return stored(ends.filter("earliest < latest").select(key, "earliest"), "repeated")
+
+
 def remove_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Cut out of each text what is a repetition of an earlier ranked passage.
 
     Returns the columns of ``documents`` with ``text`` replaced, and ``removed``:
     the cut spans as character positions ``(start, end)`` in the original text, in
     order and without overlap, empty if nothing was cut. Occurrences rank by
-    doc_id, then by position, so the smallest doc_id keeps its passage.
+    doc_id, then by position, so the smallest doc_id keeps its passage. Where a passage
+    overlaps its own repetition, only what follows it is cut.
 
     A text that is null, or has fewer than ``least_words`` words, stays as it is; so do rows without a
     doc_id, whose passages don't count as occurrences either. Rows that repeat a
@@ -101,14 +123,17 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORD
     column named ``removed``, which is replaced. An empty table gives an empty result.
     """
     shared_root(documents.sparkSession)
-    found = occurrences(documents, least_words)
-    earliest = found.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "start")).alias("earliest"), F.max(F.struct("doc_id", "start")).alias("latest")
-    )
-    repeated = earliest.filter("earliest < latest").select("digest", "earliest").checkpoint()
+    ranked = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    prints = fingerprints(ranked, least_words)
+    again = prints.join(_repeated(prints, "digest", "place").select("digest"), "digest")
+    asked = again.groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
+    found = stored(occurrences(ranked.join(asked, "doc_id"), least_words), "passages")
+    start = F.when(F.col("doc_id") == F.col("earliest.doc_id"), F.greatest("start", "earliest.end")).otherwise(F.col("start"))
     spans = (
-        found.join(repeated, "digest")
-        .filter(F.struct("doc_id", "start") > F.col("earliest"))
+        found.join(_repeated(found, "passage", "start"), "passage")
+        .filter(F.struct("doc_id", "start", "end") > F.col("earliest"))
+        .select("doc_id", start.alias("start"), "end")
+        .filter("start < end")
         .groupBy(F.col("doc_id").alias("ranked_id"))
         .agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     )

@@ -130,6 +130,28 @@ def test_repeated_passages_go_and_offsets_stay(spark):
         assert text is None or kept + text[at:] == found[i].text
 
 
+def test_every_word_of_a_repeated_run_goes(spark):
+    """Made up for the test: shared runs that begin and end inside sentences, with other punctuation and line breaks."""
+    rng = random.Random(4)
+    runs = [words_of(rng, n, 10**6) for n in (19, 20, 21, 57, 57, 90)]
+    texts = []
+    for i in range(24):
+        parts = [words_of(rng, 30, 10**6), runs[i % 6], words_of(rng, 30, 10**6), runs[i // 4], words_of(rng, 3, 10**6)]
+        texts.append("".join(w + rng.choice([" ", " ", ", ", ". ", "\n"]) for part in parts for w in part))
+    texts.append("la " * 100)
+    found = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    seen: dict[tuple[bytes, ...], tuple[int, int]] = {}
+    for r in sorted(found, key=lambda r: r.doc_id):
+        words = WORD.findall(texts[r.doc_id].encode())
+        gone = set()
+        for k in range(len(words) - 19):
+            doc_id, at = seen.setdefault(tuple(words[k : k + 20]), (r.doc_id, k))
+            if (doc_id, at) != (r.doc_id, k):
+                gone.update(range(max(k, at + 20) if doc_id == r.doc_id else k, k + 20))
+        assert WORD.findall(r.text.encode()) == [w for k, w in enumerate(words) if k not in gone]
+    assert next(r.text for r in found if r.doc_id == 24) == "la " * 20
+
+
 def test_repeated_passages_pass_other_columns_on(spark):
     docs = spark.createDataFrame([(1, "x", "a", 2)], "doc_id long, removed string, text string, digest int")
     assert remove_repeated_passages(docs).columns == ["doc_id", "text", "digest", "removed"]
