@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecohort.llm.samples import labelled_sample
+from ridecohort.llm.samples import sample_of_each
 from ridecohort.llm.words import slices, text_bytes
 
-SAMPLE_ROWS = 1500
+SAMPLE_ROWS = 500
+"""Documents of each language to learn from."""
 UNITS, SEGMENT = 6, 64
 STEPS, BATCH, RATE = 240, 128, 0.02
 UNKNOWN = "und"
@@ -161,5 +162,5 @@ def identify_languages(documents: DataFrame, languages: list[str], weights: Weig
 
 
 def language_weights(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], Weights]:
-    """A network fitted on at most ``rows`` documents whose language ``labels`` (doc_id, lang) names."""
-    return fit_language(labelled_sample(documents, labels.select("doc_id", F.col("lang").alias("label")), rows))
+    """A network fitted on at most ``rows`` documents of each language that ``labels`` (doc_id, lang) names."""
+    return fit_language(sample_of_each(documents, labels.select("doc_id", F.col("lang").alias("label")), rows))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LONGEST_SAMPLED = 50_000
@@ -29,3 +29,21 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> list[
     texts = documents.select("doc_id", "text").filter(F.length("text") <= LONGEST_SAMPLED)
     found = texts.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id", "text")
     return [(r["text"], r["label"]) for r in found.select("doc_id", "text", "label").collect()]
+
+
+def sample_of_each(documents: DataFrame, labels: DataFrame, rows: int) -> list[tuple[str, object]]:
+    """Up to ``rows`` pairs of text and label for every label there is, however rare, the same ones at every run.
+
+    ``labels`` is as in :func:`labelled_sample`. Of longer texts, the first ``LONGEST_SAMPLED`` characters are taken.
+    """
+    order = F.xxhash64(F.col("doc_id").cast("string"))
+    marked = labels.filter("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label")
+    counts = marked.groupBy("label").agg(F.count("*").alias("n"))
+    # about twice as many rows as needed, so that few are ranked however many a label has
+    share = F.pmod(order, F.lit(1 << 40)) / (1 << 40)
+    few = marked.join(F.broadcast(counts), "label").filter(share * F.col("n") <= 2 * rows + 20)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.pmod(order, F.lit(1 << 40)), "doc_id"))
+    chosen = few.withColumn("rank", rank).filter(F.col("rank") <= rows).select("doc_id", "label")
+    texts = documents.filter("text IS NOT NULL").select("doc_id", F.substring("text", 1, LONGEST_SAMPLED).alias("text"))
+    found = texts.join(F.broadcast(chosen), "doc_id").orderBy(order, "doc_id", "label", "text")
+    return [(r["text"], r["label"]) for r in found.select("doc_id", "text", "label").collect()]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridecohort.llm.language import fit_language, language_shares
+from ridecohort.llm.language import fit_language, identify_languages, language_shares, language_weights
 from ridecohort.llm.language_model import STRENGTH, Model, sample_tables, score_documents
 from ridecohort.llm.quality import fit_quality, quality_scores
 from ridecohort.llm.toxicity import fit_toxicity, toxicity_scores
@@ -28,6 +28,15 @@ def test_language_shares_add_up():
     assert np.allclose(shares[:2].sum(axis=1), 1, atol=1e-4) and not shares[2:].any()
 
 
+def test_a_rare_language_is_learned(spark):
+    # made up for the test: one document in a thousand is German
+    texts = [(i, "über straße schön größe " * 9, "de") if i % 1000 == 7 else (i, "the cat and the dog " * 9, "en") for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    languages, weights = language_weights(docs, docs, 20)
+    assert languages == ["de", "en"]
+    assert identify_languages(docs, languages, weights).filter("lang_pred = 'de'").count() == 3
+
+
 def test_toxicity_finds_a_learned_word_and_takes_empty_texts():
     rng = np.random.default_rng(0)
     texts = [" ".join(f"w{i}" for i in rng.integers(0, 200, 30)) for _ in range(240)]
