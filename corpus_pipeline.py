@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is
 stored and read again as the next stage's ``docs``. All stages but the last return
-the columns of the ``documents`` table.
+the columns of the ``documents`` table and ``row_key``, which no two rows share. Rows are
+compared and removed by that key, so each is judged by its own text even if its doc_id is
+null or stands in several rows.
 """
 
 from __future__ import annotations
@@ -16,35 +18,58 @@ from ridecohort.llm.packing import pack_documents
 from ridecohort.llm.quality import ACCEPTED, quality_weights, score_quality
 from ridecohort.llm.queries import tokenizer_path
 from ridecohort.llm.repeated_passages import remove_repeated_passages
-from ridecohort.session import fresh_dir
+from ridecohort.session import fresh_dir, stored
+
+KEY = "row_key"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, in the order of doc_id, nulls last; it holds once the rows are stored."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(KEY, F.monotonically_increasing_id())
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with stored keys: those of the stage before, if there was one."""
+    return docs if KEY in docs.columns else stored(_numbered(docs), "numbered")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Keys and texts, for operators that tell rows apart by doc_id."""
+    return docs.select(F.col(KEY).alias("doc_id"), "text")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id ``rejected`` holds; rows without a doc_id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose keys ``rejected`` holds as doc_id."""
+    return docs.join(rejected.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(*docs.columns)
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, accepts."""
     weights = quality_weights(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_quality(docs, weights).filter(F.col("score") >= ACCEPTED).select(*docs.columns)
+    numbered = _numbered(docs)
+    return score_quality(numbered, weights).filter(F.col("score") >= ACCEPTED).select(*numbered.columns)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest doc_id, of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).filter("NOT kept"))
+    docs = _keyed(docs)
+    return _without(docs, near_duplicates(_by_key(docs)).filter("NOT kept"))
 
 
 def repeated_passage_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those with nothing else go."""
-    cut = remove_repeated_passages(docs)
+    docs = _keyed(docs)
+    cut = remove_repeated_passages(docs.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.col(KEY)))
     emptied = (F.size("removed") > 0) & (F.trim("text") == "")
-    return cut.filter(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = cut.filter(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.length("text").cast("long"))
+    return left.withColumn("doc_id", F.col("own_id")).select(*docs.columns)
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    return _without(docs, benchmark_hits(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).filter(F.size("items") > 0))
+    docs = _keyed(docs)
+    return _without(docs, benchmark_hits(_by_key(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")).filter(F.size("items") > 0))
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -153,27 +153,31 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                         items[low + i] = [names[n] for n in found[1][found[0] == i]]
                 kinds = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(counts), pa.array(runs, kinds[0]), pa.array(items, kinds[1])], ["doc_id", "n_words", "hits", "items"]
+                    [batch.column(0), pa.array(counts), pa.array(runs, kinds[0]), pa.array(items, kinds[1]), batch.column(2)],
+                    ["doc_id", "n_words", "hits", "items", "key"],
                 )
 
         parts.append(
-            documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-                read, "doc_id long, n_words long, hits array<struct<first:long,end:long>>, items array<string>"
+            documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("key")).mapInArrow(
+                read, "doc_id long, n_words long, hits array<struct<first:long,end:long>>, items array<string>, key long"
             )
         )
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].drop("key")
     return _united(parts)
 
 
 def _united(parts: list[DataFrame]) -> DataFrame:
-    """The first block's row of each document, with what the other blocks found added."""
+    """The first block's row of each document, with what the other blocks found added.
+
+    Rows are told apart by ``key``, a hash of id and text, so those without an id keep what is theirs.
+    """
     others = parts[1]
     for part in parts[2:]:
         others = others.union(part)
     others = (
         others.filter(F.size("items") > 0)
-        .groupBy("doc_id")
+        .groupBy("key")
         .agg(F.flatten(F.collect_set("hits")).alias("more_hits"), F.flatten(F.collect_set("items")).alias("more_items"))
     )
     runs = "array<struct<first:long,end:long>>"
@@ -193,4 +197,4 @@ def _united(parts: list[DataFrame]) -> DataFrame:
         ).otherwise(F.array_append(done, run)),
     )
     items = F.array_sort(F.array_union("items", F.coalesce("more_items", F.array().cast("array<string>"))))
-    return parts[0].join(others, "doc_id", "left").select("doc_id", "n_words", merged.alias("hits"), items.alias("items"))
+    return parts[0].join(others, "key", "left").select("doc_id", "n_words", merged.alias("hits"), items.alias("items"))
