@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecohort.llm.decontamination import benchmark_hits
+from ridecohort.llm.embedding_duplicates import embedding_duplicates
 from ridecohort.llm.fingerprints import compare_with_edits
+from ridecohort.llm.infilling import fill_in_middle, restored
 from ridecohort.llm.language import identify_languages, language_weights
 from ridecohort.llm.language_model import score_documents
 from ridecohort.llm.near_duplicates import near_duplicates
@@ -17,6 +19,7 @@ from ridecohort.llm.quality import ACCEPTED, quality_weights, score_quality
 from ridecohort.llm.repeated_passages import remove_repeated_passages
 from ridecohort.llm.samples import fold
 from ridecohort.llm.toxicity import score_toxicity, toxicity_model
+from ridecohort.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +97,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-independent fingerprints of every document and of an edited form, and how alike they are."""
     return compare_with_edits(_table(spark, data_dir, "documents"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of equal label with a cosine of 0.93 or more."""
+    return embedding_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in fill-in-the-middle form, as the hash of the rearranged text and of what it restores to."""
+    found = fill_in_middle(_table(spark, data_dir, "documents"))
+    text = restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(text, 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding on the eight leading components, each scaled to variance 1."""
+    return whiten(_table(spark, data_dir, "embeddings"))
