@@ -83,6 +83,11 @@ def _angle(cosine: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosine, -1, 1))
 
 
+def _kind(table: DataFrame) -> str:
+    """The type of ``table``'s embeddings, which centres get too."""
+    return table.schema["embedding"].dataType.simpleString()
+
+
 def _placed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Adds the two nearest pivots to ``(vec_id, label, embedding)``."""
 
@@ -91,7 +96,7 @@ def _placed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             near = _near(batch.column(2), pivots, 2)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near[:, 0]), pa.array(near[:, -1])], [*batch.schema.names, "first", "second"])
 
-    return vectors.mapInArrow(read, "vec_id long, label string, embedding array<double>, first int, second int")
+    return vectors.mapInArrow(read, f"vec_id long, label string, embedding {_kind(vectors)}, first int, second int")
 
 
 def _centres(placed: DataFrame, reach: float) -> DataFrame:
@@ -108,9 +113,9 @@ def _centres(placed: DataFrame, reach: float) -> DataFrame:
                 close = rows @ rows.T >= math.cos(2 * reach)
                 members = close[close.sum(1).argmax()]
                 found.append(rows[members].mean(0) if members.sum() > 1 else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.float64()))], [*place, "centre"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, batch.column(3).type.value_type)], [*place, "centre"])
 
-    return groups.mapInArrow(read, "label string, first int, second int, centre array<double>").filter("centre IS NOT NULL")
+    return groups.mapInArrow(read, f"label string, first int, second int, centre {_kind(placed)}").filter("centre IS NOT NULL")
 
 
 def _members(placed: DataFrame, reach: float) -> DataFrame:
@@ -131,7 +136,7 @@ def _members(placed: DataFrame, reach: float) -> DataFrame:
     found = placed.join(_centres(placed, reach), ["label", "first", "second"], "left").select(*placed.columns, "centre")
     inside = F.col("apart") <= reach
     return found.mapInArrow(
-        read, "vec_id long, label string, embedding array<double>, first int, second int, centre array<double>, apart double"
+        read, f"vec_id long, label string, embedding {_kind(placed)}, first int, second int, centre {_kind(placed)}, apart double"
     ).select(
         "vec_id",
         "label",
@@ -173,7 +178,7 @@ def _classes(members: DataFrame, pivots: np.ndarray) -> DataFrame:
         F.when(several, F.col("centre")).otherwise(F.col("one")).alias("embedding"),
     ).mapInArrow(
         read,
-        "label string, first int, second int, alone long, own long, members long, radius double, embedding array<double>, near array<int>",
+        f"label string, first int, second int, alone long, own long, members long, radius double, embedding {_kind(members)}, near array<int>",
     )
 
 
@@ -290,7 +295,8 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
     some = F.exists("embedding", lambda c: c != 0)
     rows = embeddings.filter(F.coalesce(finite & some, F.lit(False))).filter("vec_id IS NOT NULL AND label IS NOT NULL")
-    row = F.min(F.struct(F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding")))
+    kind = "array<float>" if _kind(embeddings) == "array<float>" else "array<double>"
+    row = F.min(F.struct(F.col("label").cast("string").alias("label"), F.col("embedding").cast(kind).alias("embedding")))
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(row.alias("row")).select("vec_id", "row.label", "row.embedding")
 
 
