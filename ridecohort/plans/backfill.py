@@ -177,7 +177,7 @@ def merge_trip_partitions(
     Returns the days merged now.
     """
     merged_log = f"{root}/merged"
-    done = set(list_partitions(spark, merged_log, "start_date"))
+    done = set(list_partitions(spark, merged_log, "start_date", completed=False))
     todo = sorted(d for d in days if str(d) not in done)
     if not todo:
         return []

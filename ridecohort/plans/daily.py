@@ -35,13 +35,17 @@ def _store(spark: SparkSession, purpose: str, root: str | None) -> RetentionStor
     return RetentionStore(root or fresh_dir(spark, purpose))
 
 
+def _seed(spark: SparkSession, w: Warehouse, store: RetentionStore, seed_day: dt.date, snapshot_day: dt.date, agg_days=()) -> None:
+    bootstrap_store(spark, store, w.trips(), w.snapshots(), w.route_averages(), seed_day, snapshot_day, agg_days)
+
+
 def job_unique_users(
-    spark: SparkSession, data_dir: str, day: dt.date = FIRST_DAY, store_root: str | None = None
+    spark: SparkSession, data_dir: str, day: dt.date = FIRST_DAY, store_root: str | None = None, seed_day: dt.date = SEED_DAY
 ) -> DataFrame:
     """Advance the first-seen snapshot to ``day`` and return ``users[day]`` as stored."""
     w = Warehouse.at(spark, data_dir)
     store = _store(spark, "unique-users", store_root)
-    bootstrap_store(spark, store, w.trips(), w.snapshots(), w.route_averages(), SEED_DAY, day, ())
+    _seed(spark, w, store, seed_day, day - dt.timedelta(days=1))
     run_unique_users(spark, typed_trips(trips_of(w.raw_trips(), day)), store, day)
     return store.snapshot(spark, day)
 
@@ -62,18 +66,20 @@ def job_retention(
     horizon: int,
     day: dt.date = RETENTION_DAY,
     store_root: str | None = None,
+    seed_day: dt.date = SEED_DAY,
 ) -> DataFrame:
-    """Run the N-day retention job for ``day`` and return the stored rows of ``day - N``."""
+    """Run the N-day retention job for ``day`` and return the stored rows of ``day - N``.
+
+    Reads ``users[day]`` and the route rows of ``day - N`` as stored, and writes ``day - N`` of the horizon alone.
+    """
     check_horizon(horizon)
     w = Warehouse.at(spark, data_dir)
     store = _store(spark, f"retention-{horizon}", store_root)
-    bootstrap_store(
-        spark, store, w.trips(), w.snapshots(), w.route_averages(), SEED_DAY, day, (horizon,)
-    )
-    trips = typed_trips(trips_of(w.raw_trips(), day))
-    run_unique_users(spark, trips, store, day)
-    run_retention(spark, trips, store, day, horizon)
-    return store.retention_rows(spark, horizon, day - dt.timedelta(days=horizon))
+    lookback = day - dt.timedelta(days=horizon)
+    _seed(spark, w, store, seed_day, day, [lookback])
+    store.known_snapshot(spark, day)
+    run_retention(spark, typed_trips(trips_of(w.raw_trips(), day)), store, day, horizon)
+    return store.retention_rows(spark, horizon, lookback)
 
 
 def job_retention_day1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +102,10 @@ def daily_run(
     data_dir: str,
     day: dt.date = RETENTION_DAY,
     store_root: str | None = None,
+    seed_day: dt.date = SEED_DAY,
 ) -> DataFrame:
     """All five jobs for ``day`` in dependency order; rows written per output."""
     w = Warehouse.at(spark, data_dir)
     store = _store(spark, "daily-run", store_root)
-    bootstrap_store(
-        spark, store, w.trips(), w.snapshots(), w.route_averages(), SEED_DAY, day, HORIZONS
-    )
+    _seed(spark, w, store, seed_day, day - dt.timedelta(days=1), [day - dt.timedelta(days=n) for n in HORIZONS])
     return run_daily(spark, trips_of(w.raw_trips(), day), store, day)

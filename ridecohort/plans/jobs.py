@@ -28,8 +28,10 @@ from ridecohort.operators.retention import day_retention, route_aggregates
 from ridecohort.operators.usage import daily_route_average
 from ridecohort.operators.users import advance_snapshot, first_seen, seed_snapshot
 from ridecohort.sources.readers import (
+    days_between,
     empty_frame,
     on_day,
+    read_stored_days,
     read_table,
     typed_trips,
     with_parsed,
@@ -37,8 +39,8 @@ from ridecohort.sources.readers import (
 from ridecohort.sources.schemas import AGG_SCHEMA, HORIZONS, KEYS, RETENTION_SCHEMA, check_horizon
 from ridecohort.sources.writers import (
     has_completed_write,
-    record_completed_write,
     list_partitions,
+    overwrite_days,
     overwrite_partition,
     overwrite_partitions,
     partition_path,
@@ -55,16 +57,23 @@ def _day(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
+# Times in JSON outputs, as the feed writes them.
+JSON_TIMES = "yyyy-MM-dd HH:mm:ss 'UTC'"
+
+
 @dataclass(frozen=True)
 class RetentionStore:
     """Output folders of the daily jobs under one root.
 
-    ``unique-user/snapshot_date=D``, ``agg/start_date=D`` and
-    ``<N>/start_date=D`` for each horizon ``N``.
+    ``unique-user/<snapshot_col>=D``, ``agg/<partition_col>=D`` and
+    ``<N>/<partition_col>=D`` for each horizon ``N``. Only partitions with the marker of a completed
+    write are ever read; what a failed write left counts as missing.
     """
 
     root: str
     fmt: str = "parquet"
+    partition_col: str = "start_date"
+    snapshot_col: str = "snapshot_date"
 
     @property
     def snapshots(self) -> str:
@@ -77,53 +86,89 @@ class RetentionStore:
     def retention(self, horizon: int) -> str:
         return f"{self.root}/{horizon}"
 
+    @property
+    def options(self) -> dict[str, str]:
+        """Options of every read and write."""
+        return {"timestampFormat": JSON_TIMES} if self.fmt == "json" else {}
+
+    # -- writes ------------------------------------------------------------
+    def write_snapshot(self, users: DataFrame, day) -> str:
+        return overwrite_partition(users, self.snapshots, day, self.snapshot_col, self.fmt, **self.options)
+
+    def write_aggregate(self, rows: DataFrame, day) -> str:
+        return overwrite_partition(rows, self.aggregates, day, self.partition_col, self.fmt, **self.options)
+
+    def write_retention(self, rows: DataFrame, horizon: int, day) -> str:
+        return overwrite_partition(rows, self.retention(horizon), day, self.partition_col, self.fmt, **self.options)
+
+    def write_days(self, spark: SparkSession, rows: DataFrame, root: str, days) -> None:
+        """Replace the partitions of ``days`` in one of the store's folders; ``rows`` have their day in
+        ``start_date``, or in ``snapshot_date`` if they are snapshots."""
+        own, given = (self.snapshot_col, "snapshot_date") if root == self.snapshots else (self.partition_col, "start_date")
+        overwrite_days(spark, rows.withColumnRenamed(given, own), root, own, days, self.fmt, **self.options)
+
     # -- reads -------------------------------------------------------------
+    def _day(self, spark: SparkSession, root: str, column: str, day, schema: T.StructType) -> DataFrame:
+        leaf = partition_path(root, day, column)
+        if not has_completed_write(spark, leaf):
+            return empty_frame(spark, schema)
+        return read_table(spark, leaf, schema, self.fmt, **self.options)
+
+    def _all(self, spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+        own = T.StructType([T.StructField(self.partition_col, f.dataType) if f.name == "start_date" else f for f in schema])
+        rows = read_stored_days(spark, root, own, self.partition_col, self.fmt, **self.options)
+        return rows.withColumnRenamed(self.partition_col, "start_date")
+
     def snapshot(self, spark: SparkSession, day) -> DataFrame:
         """``users[day]``; zero rows when the partition is absent."""
-        leaf = partition_path(self.snapshots, day, "snapshot_date")
-        return read_table(spark, leaf, USERS_SCHEMA, self.fmt, missing_ok=True)
+        return self._day(spark, self.snapshots, self.snapshot_col, day, USERS_SCHEMA)
 
-    def previous_snapshot(self, spark: SparkSession, day) -> DataFrame:
-        """``users[day-1]``.
+    def known_snapshot(self, spark: SparkSession, day) -> DataFrame:
+        """``users[day]``, which must exist if the store holds any older snapshot.
 
-        With no snapshot at all this is a cold start (zero rows). If ``day-1`` is
-        missing while an older snapshot exists, raise: starting over would
+        With none at all this is a cold start (zero rows). Otherwise raise: starting over would
         silently reset every rider's first-seen time.
         """
-        prev = _day(day) - dt.timedelta(days=1)
-        leaf = partition_path(self.snapshots, prev, "snapshot_date")
-        if has_completed_write(spark, leaf):
-            return read_table(spark, leaf, USERS_SCHEMA, self.fmt)
-        older = [d for d in list_partitions(spark, self.snapshots, "snapshot_date") if d < str(prev)]
-        if older:
+        stored = list_partitions(spark, self.snapshots, self.snapshot_col)
+        older = [d for d in stored if d < str(day)]
+        if older and str(day) not in stored:
             raise FileNotFoundError(
-                f"first-seen snapshot for {prev} is missing but {older[-1]} exists; "
-                f"run the unique-users job for {prev} first"
+                f"first-seen snapshot for {day} is missing but {older[-1]} exists; run the unique-users job for {day} first"
             )
-        return empty_frame(spark, USERS_SCHEMA)
+        return self.snapshot(spark, day)
+
+    def previous_snapshot(self, spark: SparkSession, day) -> DataFrame:
+        """``users[day-1]``, as in :meth:`known_snapshot`."""
+        return self.known_snapshot(spark, _day(day) - dt.timedelta(days=1))
 
     def aggregate(self, spark: SparkSession, day) -> DataFrame:
         """Route rows of ``day``; zero rows when absent."""
-        leaf = partition_path(self.aggregates, day, "start_date")
-        return read_table(spark, leaf, AGG_LEAF_SCHEMA, self.fmt, missing_ok=True)
+        return self._day(spark, self.aggregates, self.partition_col, day, AGG_LEAF_SCHEMA)
+
+    def all_aggregates(self, spark: SparkSession) -> DataFrame:
+        """Route rows of every stored day, tagged ``start_date``."""
+        return self._all(spark, self.aggregates, AGG_SCHEMA)
 
     def retention_rows(self, spark: SparkSession, horizon: int, day) -> DataFrame:
-        leaf = partition_path(self.retention(horizon), day, "start_date")
-        return read_table(spark, leaf, RETENTION_LEAF_SCHEMA, self.fmt, missing_ok=True)
+        return self._day(spark, self.retention(horizon), self.partition_col, day, RETENTION_LEAF_SCHEMA)
 
     def all_retention(self, spark: SparkSession, horizons=HORIZONS) -> DataFrame:
         """Every stored retention row of every horizon, tagged ``start_date`` and ``horizon``."""
-        frames = []
-        for n in horizons:
-            root = self.retention(n)
-            df = read_table(spark, root, RETENTION_SCHEMA, self.fmt, missing_ok=True, basePath=root)
-            frames.append(df.withColumn("horizon", F.lit(n)))
+        frames = [self._all(spark, self.retention(n), RETENTION_SCHEMA).withColumn("horizon", F.lit(n)) for n in horizons]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
         flags = [f.name for f in RETENTION_SCHEMA.fields if f.name.startswith("retention_day")]
         return out.select("start_date", "horizon", *KEYS, "avg_duration_sec", *flags)
 
+    def finished(self, spark: SparkSession, day, horizons=HORIZONS) -> bool:
+        """True when every output that the daily jobs of ``day`` write is complete."""
+        outputs = [(self.snapshots, self.snapshot_col, 0), (self.aggregates, self.partition_col, 0)]
+        outputs += [(self.retention(n), self.partition_col, n) for n in horizons]
+        return all(
+            has_completed_write(spark, partition_path(root, _day(day) - dt.timedelta(days=back), column)) for root, column, back in outputs
+        )
+
 
 # -- the five jobs -------------------------------------------------------------
 
@@ -132,7 +177,7 @@ def run_unique_users(spark: SparkSession, trips_day: DataFrame, store: Retention
     """Advance the first-seen snapshot to ``day``; ``trips_day`` are typed trips of ``day``."""
     previous = store.previous_snapshot(spark, day)
     users = advance_snapshot(previous, trips_day)
-    return overwrite_partition(users, store.snapshots, day, "snapshot_date", store.fmt)
+    return store.write_snapshot(users, day)
 
 
 def run_daily_avg_duration(
@@ -141,7 +186,7 @@ def run_daily_avg_duration(
     """Route averages of ``day``'s typed trips into partition ``day``."""
     parsed = trips_day.withColumn("dur", F.col("duration_sec"))
     agg = daily_route_average(parsed).drop("start_date")
-    return overwrite_partition(agg, store.aggregates, day, "start_date", store.fmt)
+    return store.write_aggregate(agg, day)
 
 
 def run_retention(
@@ -158,7 +203,7 @@ def run_retention(
     flagged = day_retention(
         trips_day, store.snapshot(spark, day), store.aggregate(spark, lookback), horizon, basis
     )
-    return overwrite_partition(flagged, store.retention(horizon), lookback, "start_date", store.fmt)
+    return store.write_retention(flagged, horizon, lookback)
 
 
 def run_daily(
@@ -242,34 +287,28 @@ def run_days(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         chain = snapshot_chain(previous, parsed, first, last)
-        overwrite_partitions(chain, store.snapshots, "snapshot_date", store.fmt)
-        for i in range((last - first).days + 1):
-            record_completed_write(spark, partition_path(store.snapshots, first + dt.timedelta(days=i), "snapshot_date"))
+        store.write_days(spark, chain, store.snapshots, days_between(first, last))
         aggs_new = daily_route_average(parsed)
         if agg_days is not None:
             aggs_new = aggs_new.where(F.col("start_date").isin(*[F.lit(d) for d in agg_days]))
-        overwrite_partitions(aggs_new, store.aggregates, "start_date", store.fmt)
-        write_manifest(
-            spark, raw_trips.where(F.col("start_date").between(F.lit(first), F.lit(last))), store, first, last
-        )
+        store.write_days(spark, aggs_new, store.aggregates, days_between(first, last) if agg_days is None else agg_days)
         returners = returners_by_day(parsed, first_seen_by_day(previous, parsed, first, last), horizons)
         lo = first - dt.timedelta(days=max(horizons))
-        aggs = read_table(
-            spark, store.aggregates, AGG_SCHEMA, store.fmt, missing_ok=True, basePath=store.aggregates
-        ).where(F.col("start_date").between(F.lit(lo), F.lit(last)))
+        aggs = store.all_aggregates(spark).where(F.col("start_date").between(F.lit(lo), F.lit(last)))
         rows = retention_backfill(aggs, returners, first, last, horizons).persist(
             StorageLevel.MEMORY_AND_DISK
         )
         try:
             for n in horizons:
-                overwrite_partitions(
-                    rows.where(F.col("horizon") == n).drop("horizon"),
-                    store.retention(n),
-                    "start_date",
-                    store.fmt,
-                )
+                back = dt.timedelta(days=n)
+                of_horizon = rows.where(F.col("horizon") == n).drop("horizon")
+                store.write_days(spark, of_horizon, store.retention(n), days_between(first - back, last - back))
         finally:
             rows.unpersist()
+        # last, so that a day whose outputs were not all written still counts as changed
+        write_manifest(
+            spark, raw_trips.where(F.col("start_date").between(F.lit(first), F.lit(last))), store, first, last
+        )
     finally:
         parsed.unpersist()
 
@@ -351,33 +390,30 @@ def bootstrap_store(
     snapshots_raw: DataFrame,
     stored_aggs: DataFrame,
     seed_day: dt.date,
-    day,
-    horizons=HORIZONS,
+    snapshot_day,
+    agg_days=(),
 ) -> None:
-    """Initialise what a new store lacks of the inputs that the jobs of ``day`` read, from history.
+    """Initialise what a new store lacks of the inputs that the daily jobs read, from history.
 
-    Writes ``users[day-1]`` (seed snapshot plus trips filed from ``seed_day + 1``
-    to ``day - 1``, in one aggregation) and the route rows of ``day - N`` for each
-    horizon (stored aggregates before ``seed_day + 1``, else recomputed).
+    Writes ``users[snapshot_day]`` (seed snapshot plus trips filed from ``seed_day + 1``
+    on, in one aggregation) and the route rows of ``agg_days`` (stored aggregates
+    before ``seed_day + 1``, else recomputed).
 
-    Stored partitions stay as they are. A store that holds any snapshot gets none
-    here, so a missing ``users[day-1]`` still stops the unique-users job.
+    Completely written partitions stay as they are, and others are written anew. A store that holds any snapshot gets none
+    here, so a missing one still stops the jobs that need it.
     """
-    d = _day(day)
+    snapshot_day = _day(snapshot_day)
     first_day = seed_day + dt.timedelta(days=1)
-    prev = d - dt.timedelta(days=1)
-    if not list_partitions(spark, store.snapshots, "snapshot_date"):
+    if not list_partitions(spark, store.snapshots, store.snapshot_col):
         seed = seed_snapshot(snapshots_raw, seed_day)
-        users = seed if prev <= seed_day else first_seen(seed, trips_parsed, first_day, prev)
-        overwrite_partition(users, store.snapshots, prev, "snapshot_date", store.fmt)
-    stored = set(list_partitions(spark, store.aggregates, "start_date"))
-    lookbacks = sorted({x for n in horizons if str(x := d - dt.timedelta(days=n)) not in stored})
-    if not lookbacks:
+        users = seed if snapshot_day <= seed_day else first_seen(seed, trips_parsed, first_day, snapshot_day)
+        store.write_snapshot(users, snapshot_day)
+    stored = set(list_partitions(spark, store.aggregates, store.partition_col))
+    missing = sorted(_day(d) for d in agg_days if str(d) not in stored)
+    if not missing:
         return
-    aggs = route_aggregates(trips_parsed, stored_aggs, first_day, lookbacks[0], lookbacks[-1]).where(
-        F.col("start_date").isin(*[F.lit(x) for x in lookbacks])
-    )
-    overwrite_partitions(aggs, store.aggregates, "start_date", store.fmt)
+    aggs = route_aggregates(trips_parsed, stored_aggs, first_day, missing[0], missing[-1]).where(F.col("start_date").isin(missing))
+    store.write_days(spark, aggs, store.aggregates, missing)
 
 
 def trips_of(raw_trips: DataFrame, day) -> DataFrame:

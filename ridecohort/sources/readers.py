@@ -25,6 +25,7 @@ from ridecohort.sources.schemas import (
     STATION_SCHEMA,
     select_column_set,
 )
+from ridecohort.sources.writers import list_partitions, partition_path
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -63,6 +64,19 @@ def read_raw_trips(spark: SparkSession, path: str, fmt: str = "parquet", **optio
     return read_table(spark, path, RAW_TRIP_SCHEMA, fmt, **options)
 
 
+def read_stored_days(
+    spark: SparkSession, root: str, schema: T.StructType, partition_col: str = "start_date", fmt: str = "parquet", **options
+) -> DataFrame:
+    """All completely written day partitions under ``root``; what a failed write left behind is not read.
+
+    ``schema`` includes the partition column.
+    """
+    leaves = [partition_path(root, day, partition_col) for day in list_partitions(spark, root, partition_col)]
+    if not leaves:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).options(**options).option("basePath", root).format(fmt).load(leaves)
+
+
 def on_day(df: DataFrame, day, column: str = "start_date") -> DataFrame:
     """Rows filed under one partition day (pruned or pushed down to the scan)."""
     return df.where(F.col(column) == as_date(day))
@@ -118,6 +132,7 @@ def read_partition_range(
     partition_col: str = "start_date",
     schema: T.StructType = RAW_TRIP_SCHEMA,
     fmt: str = "parquet",
+    **options,
 ) -> DataFrame:
     """Rows of partitions ``first..last`` under ``<root>/<partition_col>=<day>/``.
 
@@ -138,7 +153,7 @@ def read_partition_range(
             leaves.append(f"{root}/{partition_col}={day}")
     if not leaves:
         return empty_frame(spark, part_schema)
-    df = spark.read.schema(part_schema).option("basePath", root).format(fmt).load(leaves)
+    df = spark.read.schema(part_schema).options(**options).option("basePath", root).format(fmt).load(leaves)
     return in_range(df, first, last, partition_col)
 
 

@@ -9,6 +9,9 @@ which replaces only the days present in the data. Writes run in parallel: no
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,19 +21,19 @@ def partition_path(root: str, day, partition_col: str = "start_date") -> str:
 
 
 def overwrite_partition(
-    df: DataFrame, root: str, day, partition_col: str = "start_date", fmt: str = "parquet"
+    df: DataFrame, root: str, day, partition_col: str = "start_date", fmt: str = "parquet", **options
 ) -> str:
     """Replace partition ``day`` of ``root`` with ``df`` (which must not carry the
     partition column). Returns the leaf path."""
     leaf = partition_path(root, day, partition_col)
     if partition_col in df.columns:
         df = df.drop(partition_col)
-    df.write.mode("overwrite").format(fmt).save(leaf)
+    df.write.mode("overwrite").options(**options).format(fmt).save(leaf)
     return leaf
 
 
 def overwrite_partitions(
-    df: DataFrame, root: str, partition_cols, fmt: str = "parquet"
+    df: DataFrame, root: str, partition_cols, fmt: str = "parquet", **options
 ) -> None:
     """Replace the partitions present in ``df``; other partitions stay as they are.
 
@@ -42,6 +45,7 @@ def overwrite_partitions(
     (
         df.hint("rebalance", *cols)
         .write.mode("overwrite")
+        .options(**options)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .format(fmt)
@@ -49,36 +53,48 @@ def overwrite_partitions(
     )
 
 
-def list_partitions(spark: SparkSession, root: str, partition_col: str) -> list[str]:
-    """Values of ``partition_col`` that have a folder with a completed write under ``root``.
+def overwrite_days(
+    spark: SparkSession, df: DataFrame, root: str, partition_col: str, days: Iterable[dt.date], fmt: str = "parquet", **options
+) -> None:
+    """Replace the partitions of ``days`` under ``root`` by the rows of ``df`` filed under them, in one write.
 
-    Lists directory names only (like Spark's own partition discovery); no data is read.
+    ``df`` holds rows of these days only. Days without rows become empty partitions. Each day gets
+    its completion marker once its rows are in place; a day whose marker is missing after a failure
+    counts as not written.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    prefix = f"{partition_col}="
-    values = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            values.append(name[len(prefix):])
-    return sorted(values)
-
-
-def _marker(spark: SparkSession, leaf: str):
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{leaf}/_SUCCESS")
+    overwrite_partitions(df, root, partition_col, fmt, **options)
+    # the write has replaced whole folders, markers included, so a marked day is one that it had no rows for
+    stale = set(list_partitions(spark, root, partition_col))
+    for day in days:
+        if str(day) in stale:
+            overwrite_partition(df.limit(0), root, day, partition_col, fmt, **options)
+        else:
+            record_completed_write(spark, partition_path(root, day, partition_col))
+
+
+def _folder(spark: SparkSession, path: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def list_partitions(spark: SparkSession, root: str, partition_col: str, completed: bool = True) -> list[str]:
+    """Values of ``partition_col`` that have a folder under ``root``, in order; no data is read.
+
+    By default only folders that carry the marker of a completed write count: a failed write leaves a folder too.
+    Folders that others deliver, such as those of the feed, need no marker.
+    """
+    fs, path = _folder(spark, f"{root}/{partition_col}=*{'/_SUCCESS' if completed else ''}")
+    found = fs.globStatus(path) or []
+    folders = (status.getPath().getParent() if completed else status.getPath() for status in found)
+    return sorted(folder.getName().split("=", 1)[1] for folder in folders)
+
+
 def record_completed_write(spark: SparkSession, leaf: str) -> None:
     """Mark partition folder ``leaf`` as finished, after the range write that made it has committed.
 
     :func:`overwrite_partition` leaves this ``_SUCCESS`` marker by itself.
     """
-    fs, path = _marker(spark, leaf)
+    fs, path = _folder(spark, f"{leaf}/_SUCCESS")
     fs.create(path, True).close()
 
 
@@ -87,5 +103,5 @@ def has_completed_write(spark: SparkSession, leaf: str) -> bool:
 
     A folder alone proves nothing: a failed write can leave an empty one behind.
     """
-    fs, path = _marker(spark, leaf)
+    fs, path = _folder(spark, f"{leaf}/_SUCCESS")
     return bool(fs.exists(path))

@@ -13,7 +13,7 @@ from ridecohort.operators.retention import day_retention
 from ridecohort.plans.jobs import RetentionStore, run_daily, run_retention, run_unique_users
 from ridecohort.sources.readers import read_trip_partition, typed_trips
 from ridecohort.sources.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
-from ridecohort.sources.writers import overwrite_partition, overwrite_partitions
+from ridecohort.sources.writers import overwrite_partition
 
 DAY = dt.date(2014, 1, 2)
 
@@ -75,7 +75,7 @@ def seeded_store(spark, root) -> RetentionStore:
         "start_date date, user_id string, subscriber_type string, start_station_id string, "
         "end_station_id string, zip_code string, avg_duration_sec double",
     )
-    overwrite_partitions(aggs, store.aggregates, "start_date")
+    store.write_days(spark, aggs, store.aggregates, [dt.date(2013, 12, 26), dt.date(2013, 12, 30), dt.date(2014, 1, 1)])
     return store
 
 
