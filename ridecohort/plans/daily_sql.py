@@ -27,6 +27,16 @@ firsts AS (
 """
 
 
+_FEED_FIELDS = ("user_id", "subscriber_type", "duration_sec", "start_station_id", "zip_code", "end_station_id", "start_timestamp")
+# Trips of the feed's JSON lines (trip_feed_lines); lines that are not one JSON object are left out.
+FEED_TRIPS_SQL = f"""SELECT {", ".join(f"line->>'$.{c}' AS {c}" for c in _FEED_FIELDS)}, start_date FROM
+  (SELECT CASE WHEN json_valid(line) THEN line END AS line, start_date FROM trip_feed_lines) WHERE json_type(line) = 'OBJECT'"""
+# PARSED_TRIPS_CTE over the trip table and the feed's lines together.
+ALL_TRIPS_CTE = PARSED_TRIPS_CTE.replace(
+    "FROM trip_logs)", f"FROM (SELECT {', '.join(_FEED_FIELDS)}, start_date FROM trip_logs UNION ALL {FEED_TRIPS_SQL}))"
+)
+
+
 def users_as_of(day: str) -> str:
     """CTE body: users[day] = seed plus trips filed 2024-03-01..day."""
     return f"""

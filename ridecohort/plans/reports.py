@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from ridecohort.operators import activity as A
 from ridecohort.operators import approx as X
 from ridecohort.operators import cohorts as C
+from ridecohort.operators import fleet
+from ridecohort.operators import profiles as P
 from ridecohort.operators import quality as Q
 from ridecohort.operators import stations as S
 from ridecohort.operators import usage as U
 from ridecohort.operators.users import first_seen, seed_snapshot, user_growth as growth
-from ridecohort.sources.readers import on_day, scan_stations as station_columns, typed_trips
+from ridecohort.sources.json_feed import feed_trips
+from ridecohort.sources.readers import on_day, scan_stations as station_columns, typed_trips, with_parsed
 from ridecohort.tables import FIRST_DAY, SEED_DAY, Warehouse
 
 
@@ -145,6 +148,41 @@ def station_new_user_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.station_new_user_starts(w.trips(), riders_first_seen(w), FIRST_DAY)
 
 
+# First day of the strategy that retention is compared before and after.
+LAUNCH_DAY = dt.date(2024, 3, 29)
+
+
+def retention_before_after(spark: SparkSession, data_dir: str, launch: dt.date = LAUNCH_DAY) -> DataFrame:
+    """N-day retention of new riders before and after a strategy's launch."""
+    w = _w(spark, data_dir)
+    return C.retention_before_after(w.trips(), riders_first_seen(w), FIRST_DAY, launch)
+
+
+def retention_rate_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """N-day retention of new riders by the zip code of their first trip."""
+    w = _w(spark, data_dir)
+    return C.retention_rate_by_zip(w.trips(), riders_first_seen(w), FIRST_DAY)
+
+
+# -- riders and fleet -------------------------------------------------------------
+
+
+def rider_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of each rider's subscriber type, over the trip table and the days the feed delivered since."""
+    w = _w(spark, data_dir)
+    return P.rider_type_history(w.trips().unionByName(with_parsed(feed_trips(w.feed_lines()))))
+
+
+def rider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rider's scores for recency, frequency and riding time."""
+    return P.rider_segments(_w(spark, data_dir).trips())
+
+
+def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most bikes in use at once on each day, and when."""
+    return fleet.peak_bikes_in_use(_w(spark, data_dir).raw_trips())
+
+
 # -- durations ------------------------------------------------------------------
 
 

@@ -2,7 +2,7 @@
 :mod:`ridecohort.plans.reports` return. The tests run each statement over the
 input tables registered as views under their names and compare."""
 
-from ridecohort.plans.daily_sql import PARSED_TRIPS_CTE
+from ridecohort.plans.daily_sql import ALL_TRIPS_CTE, PARSED_TRIPS_CTE
 
 _BASE = f"""WITH {PARSED_TRIPS_CTE},
 active AS (SELECT DISTINCT user_id, start_date FROM trips WHERE user_id IS NOT NULL),
@@ -347,3 +347,72 @@ SELECT user_id, subscriber_type, dur AS duration_sec, start_station_id, zip_code
        ts AS start_timestamp, start_date
 FROM trips WHERE start_date = DATE '2024-03-01'
 """
+
+_RETAINED = """count(*) FILTER (EXISTS (SELECT 1 FROM elapsed_back e WHERE e.user_id = c.user_id
+    AND e.start_date = c.cohort_date + h.horizon AND e.horizon = h.horizon {where}))"""
+
+RETENTION_RATE_BY_ZIP_SQL = f"""{_BASE},
+zips AS (SELECT * REPLACE (CASE WHEN regexp_full_match(trim(zip_code, ' '), '[0-9]{{5}}(-[0-9]{{4}})?') THEN left(trim(zip_code, ' '), 5) END AS zip_code) FROM trips),
+{_first_attr('zip_code').replace('FROM trips', 'FROM zips')}
+SELECT a.zip_code, h.horizon, count(*) AS new_users, {_RETAINED.format(where='')} AS retained_users, retained_users / new_users AS rate
+FROM cohort c CROSS JOIN horizons h LEFT JOIN attr a ON a.user_id = c.user_id
+WHERE c.cohort_date + h.horizon <= (SELECT l FROM lastday) GROUP BY ALL
+"""
+
+RETENTION_BEFORE_AFTER_SQL = f"""{_BASE},
+launch(l) AS (VALUES (DATE '2024-03-29')),
+counts AS (
+  SELECT h.horizon,
+    count(*) FILTER (c.cohort_date + h.horizon < launch.l) AS before_users,
+    {_RETAINED.format(where='AND c.cohort_date + h.horizon < launch.l')} AS before_retained,
+    count(*) FILTER (c.cohort_date >= launch.l AND c.cohort_date + h.horizon <= lastday.l) AS after_users,
+    {_RETAINED.format(where='AND c.cohort_date >= launch.l AND c.cohort_date + h.horizon <= lastday.l')} AS after_retained
+  FROM horizons h, launch, lastday LEFT JOIN cohort c ON true GROUP BY 1),
+rates AS (
+  SELECT *, before_retained / nullif(before_users, 0) AS before_rate, after_retained / nullif(after_users, 0) AS after_rate,
+    (before_retained + after_retained) / nullif(before_users + after_users, 0) AS p FROM counts)
+SELECT horizon, before_users, before_retained, before_rate, after_users, after_retained, after_rate, after_rate - before_rate AS difference,
+  CASE WHEN p > 0 AND p < 1 AND before_users > 0 AND after_users > 0
+    THEN (after_rate - before_rate) / sqrt(p * (1 - p) * (1 / before_users + 1 / after_users)) END AS z
+FROM rates
+"""
+
+RIDER_TYPE_HISTORY_SQL = f"""WITH {ALL_TRIPS_CTE},
+typed AS (
+  SELECT user_id, ts, CASE lower(trim(subscriber_type, ' ')) WHEN 'subscriber' THEN 'Subscriber' WHEN 'customer' THEN 'Customer' END AS type
+  FROM trips WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (
+  SELECT *, type IS DISTINCT FROM lag(type) OVER (PARTITION BY user_id ORDER BY ts, type) AS changed FROM typed WHERE type IS NOT NULL),
+numbered AS (
+  SELECT *, sum(changed::INT) OVER (PARTITION BY user_id ORDER BY ts, type ROWS UNBOUNDED PRECEDING)::INT AS period FROM marked),
+periods AS (
+  SELECT user_id, period, any_value(type) AS subscriber_type, min(ts) AS valid_from, count(*) AS trips FROM numbered GROUP BY 1, 2)
+SELECT user_id, period, subscriber_type, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY period) AS valid_to, trips FROM periods
+"""
+
+RIDER_SEGMENTS_SQL = f"""{_BASE},
+riders AS (
+  SELECT user_id, ((SELECT l FROM lastday) - max(start_date))::INT AS recency_days, count(DISTINCT start_date) AS active_days,
+    sum(CASE WHEN dur > 0 THEN trunc(dur) ELSE 0 END)::BIGINT AS ride_seconds
+  FROM trips WHERE user_id IS NOT NULL GROUP BY 1),
+worse AS (
+  SELECT *, count(*) OVER () AS riders,
+    rank() OVER (ORDER BY recency_days DESC) - 1 AS r, rank() OVER (ORDER BY active_days) - 1 AS f, rank() OVER (ORDER BY ride_seconds) - 1 AS t FROM riders)
+SELECT user_id, recency_days, active_days, ride_seconds, (1 + 5 * r // riders)::INT AS recency_score,
+  (1 + 5 * f // riders)::INT AS frequency_score, (1 + 5 * t // riders)::INT AS time_score
+FROM worse
+"""
+
+PEAK_BIKES_IN_USE_SQL = r"""WITH
+stamped AS (SELECT DISTINCT * FROM trip_logs),
+parsed AS (
+  SELECT CASE WHEN regexp_full_match(start_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}( UTC)?') THEN try_strptime(left(start_timestamp, 19), '%Y-%m-%d %H:%M:%S') END AS s,
+    CASE WHEN regexp_full_match(end_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}( UTC)?') THEN try_strptime(left(end_date, 19), '%Y-%m-%d %H:%M:%S') END AS e
+  FROM stamped),
+rides AS (SELECT s, e FROM parsed WHERE e > s),
+days AS (SELECT unnest(generate_series(min(s)::DATE, max(s)::DATE, INTERVAL 1 DAY)) AS m FROM rides),
+changes AS (SELECT s AS m, 1 AS c FROM rides UNION ALL SELECT e, -1 FROM rides UNION ALL SELECT m, 0 FROM days),
+counts AS (SELECT m, sum(sum(c)) OVER (ORDER BY m) AS bikes FROM changes GROUP BY m)
+SELECT m::DATE AS day, max(bikes)::BIGINT AS peak_bikes, arg_max(m, (bikes, -epoch(m))) AS peak_time
+FROM counts WHERE m::DATE IN (SELECT m::DATE FROM days) GROUP BY 1
+"""

@@ -50,6 +50,10 @@ class Warehouse:
         """Raw trips plus parsed ``ts`` and ``dur``."""
         return with_parsed(self.raw_trips())
 
+    def feed_lines(self) -> DataFrame:
+        """``(line, start_date)`` of the days that the feed delivered after those of the trip table."""
+        return self.spark.read.parquet(self.path("trip_feed_lines")).select("line", "start_date")
+
     def snapshots(self) -> DataFrame:
         return read_snapshot_table(self.spark, self.path("rider_snapshots"))
 

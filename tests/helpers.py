@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["trip_logs", "rider_snapshots", "route_averages", "bike_stations"]
+TABLES = ["trip_logs", "rider_snapshots", "route_averages", "bike_stations", "trip_feed_lines"]
 
 
 def _fmt(v) -> str:
