@@ -77,16 +77,26 @@ def _folder(spark: SparkSession, path: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def glob(spark: SparkSession, pattern: str) -> list:
+    """Paths of the files and folders that match ``pattern``; no data is read."""
+    fs, path = _folder(spark, pattern)
+    return [status.getPath() for status in fs.globStatus(path) or []]
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, path = _folder(spark, folder)
+    fs.delete(path, True)
+
+
 def list_partitions(spark: SparkSession, root: str, partition_col: str, completed: bool = True) -> list[str]:
     """Values of ``partition_col`` that have a folder under ``root``, in order; no data is read.
 
     By default only folders that carry the marker of a completed write count: a failed write leaves a folder too.
     Folders that others deliver, such as those of the feed, need no marker.
     """
-    fs, path = _folder(spark, f"{root}/{partition_col}=*{'/_SUCCESS' if completed else ''}")
-    found = fs.globStatus(path) or []
-    folders = (status.getPath().getParent() if completed else status.getPath() for status in found)
-    return sorted(folder.getName().split("=", 1)[1] for folder in folders)
+    found = glob(spark, f"{root}/{partition_col}=*{'/_SUCCESS' if completed else ''}")
+    return sorted((path.getParent() if completed else path).getName().split("=", 1)[1] for path in found)
 
 
 def record_completed_write(spark: SparkSession, leaf: str) -> None:
