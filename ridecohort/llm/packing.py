@@ -14,6 +14,7 @@ from __future__ import annotations
 import bisect
 import os
 import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -36,16 +37,6 @@ CACHED_WORDS = 1_000_000
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 class TokenIds:
     """Token ids of texts under a byte-level BPE tokenizer, as little-endian 32-bit bytes.
 
@@ -54,7 +45,10 @@ class TokenIds:
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = _tokenizer(path)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -71,10 +65,17 @@ class TokenIds:
             self.known.clear()
             new = list(set().union(*parts))
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
+            ids = found.ids
+            self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
         return [b"".join(map(self.known.__getitem__, cut)) for cut in parts]
 
 
+@lru_cache(maxsize=1)
+def _token_ids(path: str) -> TokenIds:
+    """Kept for as long as the worker process runs, so that its later tasks know the words of earlier ones."""
+    return TokenIds(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Tokenise documents and cut those that are longer than a sequence.
 
@@ -85,7 +86,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int
     end = np.array([end_id], "<u4").tobytes()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = TokenIds(tokenizer_path)
+        ids = _token_ids(tokenizer_path)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)

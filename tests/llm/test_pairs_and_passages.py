@@ -208,7 +208,7 @@ def test_packed_documents_hold_the_tokenizer_ids(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(3)
-    odd = [None, "", " ", "  two  spaces \n and\ttabs ", "it's fine ", "a\0b c", "don't 'stop' 12 3.5 é", "x" * 300]
+    odd = [None, "", " ", "  two  spaces \n and\ttabs ", "it's fine ", "a\0b c", "don't 'stop' 12 3.5 é", "x" * 300, "a <|endoftext|>b <|endoftext|>"]
     rows = list(enumerate(odd + [" ".join(words_of(rng, rng.randint(1, 90))) for _ in range(60)])) + [(None, "null id"), (5, "a\0b c")]
     found = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path, 64).toPandas()
     tokenizer = Tokenizer.from_file(path)
