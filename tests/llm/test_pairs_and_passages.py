@@ -223,3 +223,16 @@ def test_packed_documents_hold_the_tokenizer_ids(spark):
     for _, inside in found.sort_values("offset").groupby("sequence_id"):
         assert list(inside.offset) == [0, *inside.length.cumsum()][:-1] and inside.length.sum() <= 64
     assert pack(spark.createDataFrame([], "doc_id long, piece int, length long")).count() == 0
+
+
+def test_copies_of_whole_texts_keep_nothing_but_what_stands_before_the_first_word(spark):
+    # Made up for the test: long and short copies, several null texts, and columns named like the operator's own.
+    long, short = " ".join(f"w{i}" for i in range(30)), " ".join(f"w{i}" for i in range(19))
+    rows = [(1, "- " + long + "."), (2, "- " + long + "."), (3, "- " + long + "."), (4, None), (5, None), (6, short), (7, short), (2, "- " + long + "."), (8, "")]
+    found = remove_repeated_passages(spark.createDataFrame([(*r, "mine", 5) for r in rows], "doc_id long, text string, ranked_id string, word int"))
+    size = len(long) + 3
+    expected = {1: ("- " + long + ".", []), 2: ("- ", [(2, size)]), 3: ("- ", [(2, size)]), 4: (None, []), 5: (None, []), 6: (short, []), 7: (short, []), 8: ("", [])}
+    result = found.collect()
+    assert len(result) == len(rows) and {r.ranked_id for r in result} == {"mine"}
+    for r in result:
+        assert (r.text, [tuple(x) for x in r.removed]) == expected[r.doc_id]
