@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is
 stored and read again as the next stage's ``docs``. All stages but the last return
 the columns of the ``documents`` table and ``row_key``, which no two rows share. Rows are
 compared and removed by that key, so each is judged by its own text even if its doc_id is
-null or stands in several rows.
+null or stands in several rows. Other columns are passed on as they are, but for one named ``row_key``,
+which is replaced.
 """
 
 from __future__ import annotations
@@ -39,6 +40,11 @@ def _by_key(docs: DataFrame) -> DataFrame:
     return docs.select(F.col(KEY).alias("doc_id"), "text")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Keys and texts, and everything else in one column ``row``, so that no operator's own columns can clash with it."""
+    return docs.select(F.col(KEY).alias("doc_id"), "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose keys ``rejected`` holds as doc_id."""
     return docs.join(rejected.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(*docs.columns)
@@ -48,7 +54,8 @@ def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Documents that the quality classifier, fitted on the labelled ones, accepts."""
     weights = quality_weights(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     numbered = _numbered(docs)
-    return score_quality(numbered, weights).filter(F.col("score") >= ACCEPTED).select(*numbered.columns)
+    scored = score_quality(_packed(numbered), weights).filter(F.col("score") >= ACCEPTED)
+    return scored.select("text", "row.*").select(*numbered.columns)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,10 +67,10 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def repeated_passage_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those with nothing else go."""
     docs = _keyed(docs)
-    cut = remove_repeated_passages(docs.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.col(KEY)))
+    cut = remove_repeated_passages(_packed(docs))
     emptied = (F.size("removed") > 0) & (F.trim("text") == "")
-    left = cut.filter(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.length("text").cast("long"))
-    return left.withColumn("doc_id", F.col("own_id")).select(*docs.columns)
+    left = cut.filter(~F.coalesce(emptied, F.lit(False))).select("text", "row.*")
+    return left.select(*(F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns))
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
