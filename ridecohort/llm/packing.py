@@ -32,7 +32,8 @@ END_ID = 0
 GROUPS = 256
 SMALL_SHARE = 8
 """Pieces up to this fraction (one in so many) of a sequence count as small."""
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
+"""A worker process knows at most this many words; when there are more, it keeps those that it has just met again."""
 
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -60,10 +61,10 @@ class TokenIds:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         parts = [self._cut(text) if text else [] for text in texts]
-        new = list(set().union(*parts).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*parts))
+        words = set().union(*parts)
+        if len(self.known) + len(words) > CACHED_WORDS:
+            self.known = {word: self.known[word] for word in words.intersection(self.known)}
+        new = list(words.difference(self.known))
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             ids = found.ids
             self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
