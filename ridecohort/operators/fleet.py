@@ -6,24 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecohort.functions import parse_timestamp
-from ridecohort.sources.schemas import RAW_TRIP_COLUMNS
+from ridecohort.operators.quality import record_hashes
 
 
 def rides(raw_trips: DataFrame) -> DataFrame:
-    """``(start, end)`` of every ride with a readable start and a later readable end; exact copies of a record count once.
-
-    Copies are told by two hashes of the whole row, so that its texts are not shuffled. Hashes skip
-    nulls, so they include which fields are null.
-    """
-    fields = [F.col(c) for c in (*RAW_TRIP_COLUMNS, "start_date")]
-    empty = [c.isNull() for c in fields]
+    """``(start, end)`` of every ride with a readable start and a later readable end; exact copies of a record count once."""
     return (
-        raw_trips.select(
-            parse_timestamp("start_timestamp").alias("start"),
-            parse_timestamp("end_date").alias("end"),
-            F.xxhash64(*fields, *empty).alias("one"),
-            F.xxhash64(F.lit(1), *empty, *fields).alias("two"),
-        )
+        raw_trips.select(parse_timestamp("start_timestamp").alias("start"), parse_timestamp("end_date").alias("end"), *record_hashes())
         .where("end > start")
         .distinct()
         .select("start", "end")

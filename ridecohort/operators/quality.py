@@ -18,6 +18,16 @@ from ridecohort.sources.schemas import RAW_TRIP_COLUMNS
 ALL_COLUMNS = [*RAW_TRIP_COLUMNS, "start_date"]
 
 
+def record_hashes() -> list[Column]:
+    """Two hashes that tell whole feed records apart, so that exact copies are found without shuffling their texts.
+
+    Hashes skip nulls, so they include which fields are null.
+    """
+    fields = [F.col(c) for c in ALL_COLUMNS]
+    empty = [c.isNull() for c in fields]
+    return [F.xxhash64(*fields, *empty).alias("one"), F.xxhash64(F.lit(1), *empty, *fields).alias("two")]
+
+
 def full_row_copies(raw: DataFrame) -> DataFrame:
     """One row per distinct full feed row (nulls equal) with ``copies``."""
     return raw.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

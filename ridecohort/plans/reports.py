@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from ridecohort.operators import activity as A
 from ridecohort.operators import approx as X
 from ridecohort.operators import cohorts as C
-from ridecohort.operators import fleet
+from ridecohort.operators import cube, drivers, fleet
 from ridecohort.operators import profiles as P
 from ridecohort.operators import quality as Q
 from ridecohort.operators import stations as S
 from ridecohort.operators import usage as U
 from ridecohort.operators.users import first_seen, seed_snapshot, user_growth as growth
+from ridecohort.plans import open_data
+from ridecohort.session import fresh_dir
 from ridecohort.sources.json_feed import feed_trips
 from ridecohort.sources.readers import on_day, scan_stations as station_columns, typed_trips, with_parsed
 from ridecohort.tables import FIRST_DAY, SEED_DAY, Warehouse
@@ -164,6 +166,18 @@ def retention_rate_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.retention_rate_by_zip(w.trips(), riders_first_seen(w), FIRST_DAY)
 
 
+def rider_lifetime_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of new riders who stay for each number of days."""
+    w = _w(spark, data_dir)
+    return C.rider_lifetime_curve(w.trips(), riders_first_seen(w), FIRST_DAY)
+
+
+def retention_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traits of a new rider's first day and how they go with returning after a week."""
+    w = _w(spark, data_dir)
+    return drivers.retention_drivers(w.trips(), riders_first_seen(w), FIRST_DAY)
+
+
 # -- riders and fleet -------------------------------------------------------------
 
 
@@ -183,6 +197,17 @@ def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.peak_bikes_in_use(_w(spark, data_dir).raw_trips())
 
 
+def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and riders per day, week and month by city and subscriber type, with subtotals."""
+    w = _w(spark, data_dir)
+    return cube.usage_cube(w.raw_trips(), w.stations())
+
+
+def open_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips as open data, in groups of at least five riders, written to a new folder."""
+    return open_data.export_open_data(spark, _w(spark, data_dir).raw_trips(), fresh_dir(spark, "open-data"))
+
+
 # -- durations ------------------------------------------------------------------
 
 
@@ -347,7 +372,6 @@ def write_quarantine_split(spark: SparkSession, raw: DataFrame, root: str) -> Da
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Split the feed into clean and quarantined rows; return the quarantine as written."""
-    from ridecohort.session import fresh_dir
     from ridecohort.sources.readers import read_table
     from ridecohort.sources.schemas import RAW_TRIP_SCHEMA
     from pyspark.sql import types as T

@@ -416,3 +416,40 @@ counts AS (SELECT m, sum(sum(c)) OVER (ORDER BY m) AS bikes FROM changes GROUP B
 SELECT m::DATE AS day, max(bikes)::BIGINT AS peak_bikes, arg_max(m, (bikes, -epoch(m))) AS peak_time
 FROM counts WHERE m::DATE IN (SELECT m::DATE FROM days) GROUP BY 1
 """
+
+USAGE_CUBE_SQL = """
+WITH cities AS (SELECT station_id, min(city) AS city FROM bike_stations GROUP BY 1),
+counted AS (
+  SELECT user_id, unnest(['day', 'week', 'month']) AS period, start_date, city,
+    CASE lower(trim(subscriber_type, ' ')) WHEN 'subscriber' THEN 'Subscriber' WHEN 'customer' THEN 'Customer' END AS subscriber_type
+  FROM trip_logs LEFT JOIN cities ON station_id = start_station_id),
+dated AS (SELECT *, date_trunc(period, start_date)::DATE AS period_start FROM counted)
+SELECT period, period_start, grouping(city) = 0 AS by_city, city, grouping(subscriber_type) = 0 AS by_type, subscriber_type,
+  count(*) AS trips, count(DISTINCT user_id) AS riders
+FROM dated GROUP BY period, period_start, CUBE (city, subscriber_type)
+"""
+
+RIDER_LIFETIME_CURVE_SQL = f"""{_BASE},
+judged AS (
+  SELECT c.user_id, c.cohort_date, max(a.start_date) AS last_active, (SELECT l - 14 FROM lastday) AS e
+  FROM cohort c JOIN active a USING (user_id) GROUP BY 1, 2),
+days AS (SELECT unnest(range(0, 1 + (SELECT max(e - cohort_date) FROM judged)))::INT AS day_number),
+counts AS (
+  SELECT day_number, count(*) AS at_risk, count(*) FILTER (cohort_date + day_number = last_active) AS lost
+  FROM days JOIN judged ON cohort_date + day_number <= least(e, last_active) GROUP BY 1)
+SELECT c.day_number, c.at_risk, c.lost, (SELECT product(1 - b.lost / b.at_risk) FROM counts b WHERE b.day_number <= c.day_number) AS staying
+FROM counts c
+"""
+
+OPEN_DATA_EXPORT_SQL = f"""{_BASE},
+t AS (
+  SELECT ts::DATE AS d, hour(ts)::INT AS h, start_station_id AS s, end_station_id AS e, user_id AS u
+  FROM (SELECT DISTINCT * FROM trips) WHERE ts IS NOT NULL AND start_station_id IS NOT NULL),
+one AS (SELECT *, count(DISTINCT u) OVER (PARTITION BY d, h, s, e) AS r1 FROM t),
+two AS (SELECT *, count(DISTINCT u) OVER (PARTITION BY d, s, e) AS r2 FROM one WHERE r1 < 5),
+three AS (SELECT *, count(DISTINCT u) OVER (PARTITION BY d, s) AS r3 FROM two WHERE r2 < 5)
+SELECT 1 AS level, d AS start_day, h AS start_hour, s AS start_station_id, e AS end_station_id, count(*) AS trips, any_value(r1) AS riders
+FROM one WHERE r1 >= 5 GROUP BY d, h, s, e
+UNION ALL SELECT 2, d, NULL, s, e, count(*), any_value(r2) FROM two WHERE r2 >= 5 GROUP BY d, s, e
+UNION ALL SELECT 3, d, NULL, s, NULL, count(*), any_value(r3) FROM three WHERE r3 >= 5 GROUP BY d, s
+"""
