@@ -9,6 +9,7 @@ import pytest
 from ridecohort.llm.language import fit_language, identify_languages, language_shares, language_weights
 from ridecohort.llm.language_model import STRENGTH, Model, sample_tables, score_documents
 from ridecohort.llm.quality import fit_quality, quality_scores
+from ridecohort.llm.samples import LONGEST_SAMPLED, PIECES, labelled_sample, sample_of_each
 from ridecohort.llm.toxicity import fit_toxicity, toxicity_scores
 
 GOOD, BAD = "a calm river runs by the old mill ", "##$$ %%&& **## $$%% "
@@ -37,6 +38,18 @@ def test_a_rare_language_is_learned(spark):
     assert identify_languages(docs, languages, weights).filter("lang_pred = 'de'").count() == 3
 
 
+@pytest.mark.parametrize("sample", [labelled_sample, sample_of_each])
+def test_samples_hold_every_part_of_a_long_text(spark, sample):
+    # made up for the test: twenty stretches of different letters, and a text that is just short enough
+    texts = ["".join(chr(97 + i) * 20_000 for i in range(20)), "é" * LONGEST_SAMPLED, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(t for t, _ in sample(docs, docs.selectExpr("doc_id", "1 as label"), 9))
+    assert found[0] == "" and found[2] == texts[1] and len(found) == 3
+    pieces = found[1].split(" ")
+    assert [len(p) for p in pieces] == [LONGEST_SAMPLED // PIECES] * PIECES
+    assert all(set(p) <= {chr(97 + 2 * i), chr(98 + 2 * i)} for i, p in enumerate(pieces))
+
+
 def test_toxicity_finds_a_learned_word_and_takes_empty_texts():
     rng = np.random.default_rng(0)
     texts = [" ".join(f"w{i}" for i in rng.integers(0, 200, 30)) for _ in range(240)]
