@@ -1,8 +1,8 @@
 """Approximate aggregates for long histories: distinct riders and duration quantiles.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna summary
-(``percentile_approx``) both merge partial states, so they aggregate map-side
-with fixed-size state per group, however many rows a group holds.
+HyperLogLog sketches and the Greenwald-Khanna summary (``percentile_approx``) both
+merge partial states, so they aggregate map-side with bounded state per group,
+however many rows a group holds.
 """
 
 from __future__ import annotations
@@ -10,45 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketch (0.5%: a 3% error is
-# six standard deviations; 48 KB of state per group), the estimate below which
-# a group is counted exactly (there one collision is already a large relative
-# error), and the rank accuracy of the quantile summary (rank error <= n/10000).
-DISTINCT_RSD = 0.005
-EXACT_BELOW = 1000
+# Base-2 logarithm of a sketch's registers (a standard error of 0.5%, 32 KB of state
+# for large groups), and the rank accuracy of the quantile summary (rank error <= n/10000).
+DISTINCT_REGISTERS = 15
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct(
-    df: DataFrame, keys: list[str], column: str, name: str, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Estimated distinct non-null ``column`` per ``keys``.
+def approx_distinct(df: DataFrame, keys: list[str], column: str, name: str, registers: int = DISTINCT_REGISTERS) -> DataFrame:
+    """Estimated distinct non-null ``column`` per ``keys``, in one pass.
 
-    Groups are sketched with HyperLogLog++ (fixed-size state, merged map-side).
-    Groups whose estimate is below ``exact_below`` are recounted exactly; only
-    their rows enter that second, distinct aggregation.
+    A sketch lists the hashes it has met until they take more room than its registers, so small groups are counted
+    all but exactly.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct(column).alias("_exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("double").alias(name)
-    )
+    found = F.hll_sketch_estimate(F.hll_sketch_agg(column, registers))
+    return df.groupBy(*keys).agg(F.coalesce(found, F.lit(0)).cast("double").alias(name))
 
 
-def approx_daily_active_users(parsed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_users(parsed: DataFrame, registers: int = DISTINCT_REGISTERS) -> DataFrame:
     """Estimated distinct non-null riders per partition day."""
-    return approx_distinct(parsed, ["start_date"], "user_id", "approx_active_users", rsd)
+    return approx_distinct(parsed, ["start_date"], "user_id", "approx_active_users", registers)
 
 
-def approx_station_unique_users(parsed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_station_unique_users(parsed: DataFrame, registers: int = DISTINCT_REGISTERS) -> DataFrame:
     """Estimated distinct riders per start station over the whole history."""
     starts = parsed.where(F.col("start_station_id").isNotNull())
-    return approx_distinct(starts, ["start_station_id"], "user_id", "approx_riders", rsd)
+    return approx_distinct(starts, ["start_station_id"], "user_id", "approx_riders", registers)
 
 
 def approx_duration_quantiles(

@@ -117,7 +117,7 @@ def station_rank(
     departures travels with the ranks as a column (a window sum over the station
     rows, one row per station). Steps stay lazy; every ``check_every`` steps the
     ranks are checkpointed to the shared folder, cutting the lineage, and the L1
-    change is compared with ``tol``.
+    change is compared with ``tol``. Ranks that have not settled after ``max_iter`` steps are an error.
     """
     edges = (
         parsed.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
@@ -136,6 +136,8 @@ def station_rank(
         .checkpoint(eager=True)
     )
     n = nodes.count()
+    if not n:
+        return nodes.select("station_id", F.lit(0.0).alias("rank"))
     moves = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
     selves = nodes.select(F.col("station_id").alias("src"), F.col("station_id").alias("dst"), F.lit(0.0).alias("p"))
     flags = nodes.select(F.col("station_id").alias("dst"), F.col("dangling").alias("dst_dangling"))
@@ -175,8 +177,8 @@ def station_rank(
                 .first()[0]
             )
             ranks = new
-            if delta is not None and delta < tol:
-                break
+            if delta < tol:
+                return ranks.select("station_id", "rank")
         else:
             ranks = new
-    return ranks.select("station_id", "rank")
+    raise RuntimeError(f"station ranks still changed by {delta} after {max_iter} steps")

@@ -329,9 +329,18 @@ def ingest_partition(spark: SparkSession, data_dir: str, day=FIRST_DAY) -> tuple
     return typed, ingest_report(typed)
 
 
-def ingest_trips(spark: SparkSession, data_dir: str, day=FIRST_DAY) -> DataFrame:
-    """Typed trips of one partition day (rows never dropped)."""
-    return ingest_partition(spark, data_dir, day)[0]
+def ingest_trips(spark: SparkSession, data_dir: str, day=FIRST_DAY, out_root: str | None = None) -> DataFrame:
+    """Typed trips of one partition day (rows never dropped), as written to ``<out_root>/trips``.
+
+    Their report, with the rows whose time or duration is unreadable, is written to ``<out_root>/report``. Without
+    ``out_root`` a new folder is used.
+    """
+    root = out_root or fresh_dir(spark, "ingest")
+    typed, _ = ingest_partition(spark, data_dir, day)
+    typed.write.parquet(f"{root}/trips")
+    written = spark.read.schema(typed.schema).parquet(f"{root}/trips")
+    ingest_report(written).write.parquet(f"{root}/report")
+    return written
 
 
 def ingest_report(typed: DataFrame) -> DataFrame:
@@ -348,8 +357,8 @@ def ingest_report(typed: DataFrame) -> DataFrame:
 
 def write_quarantine_split(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Write usable rows (typed) to ``<root>/clean`` and quarantined rows with their
-    reasons to ``<root>/quarantine``, both partitioned by ``start_date``; return the
-    rows of each output per day, counted from the written files."""
+    reasons to ``<root>/quarantine``, both partitioned by ``start_date``, and the rows of each
+    output per day, counted from the written files, to ``<root>/report``; return that report."""
     from ridecohort.sources.readers import read_table
     from ridecohort.sources.schemas import RAW_TRIP_SCHEMA, TRIP_SCHEMA
     from ridecohort.sources.writers import overwrite_partitions
@@ -363,11 +372,13 @@ def write_quarantine_split(spark: SparkSession, raw: DataFrame, root: str) -> Da
     q_back = read_table(spark, f"{root}/quarantine", q_schema, missing_ok=True, basePath=f"{root}/quarantine")
     c = clean_back.groupBy("start_date").agg(F.count(F.lit(1)).alias("clean_rows"))
     q = q_back.groupBy("start_date").agg(F.count(F.lit(1)).alias("quarantined_rows"))
-    return c.join(q, "start_date", "full").select(
+    report = c.join(q, "start_date", "full").select(
         "start_date",
         F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"),
         F.coalesce("quarantined_rows", F.lit(0)).alias("quarantined_rows"),
     )
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
 
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

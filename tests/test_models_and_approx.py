@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from ridecohort.operators.approx import approx_distinct
+from ridecohort.operators.stations import station_rank
 from ridecohort.plans import reports
 from ridecohort.tables import Warehouse
 
@@ -132,3 +135,17 @@ def test_forecast_beats_a_constant_on_held_out_days(spark, data_root):
     model_err = (merged.predicted_departures - merged["count"]).abs().mean()
     base_err = (constant - merged["count"]).abs().mean()
     assert last >= end and model_err < base_err
+
+
+def test_unsettled_station_ranks_are_an_error(spark, small_dir):
+    raw = Warehouse.at(spark, small_dir).raw_trips()
+    with pytest.raises(RuntimeError, match="still changed"):
+        station_rank(spark, raw, max_iter=2)
+    assert station_rank(spark, raw.limit(0)).count() == 0
+
+
+def test_small_groups_are_counted_exactly(spark):
+    rows = spark.range(2200).selectExpr("id % 10 = 0 as few", "if(id % 7 = 0, null, cast(id div 2 as string)) as rider")
+    expected = {r.few: r.n for r in rows.groupBy("few").agg(F.countDistinct("rider").alias("n")).collect()}
+    assert {r.few: r.n for r in approx_distinct(rows, ["few"], "rider", "n").collect()} == expected
+    assert [r.n for r in approx_distinct(rows.where("rider IS NULL"), ["few"], "rider", "n").collect()] == [0, 0]

@@ -78,3 +78,12 @@ def test_ingest_reports_unreadable_values(spark, small_dir, duck_small):
         "WHERE start_date = DATE '2024-03-01'"
     ).fetchone()[0]
     assert row["unreadable_durations"] == expected
+
+
+def test_ingested_trips_come_with_a_stored_report(spark, small_dir, scratch):
+    from ridecohort.plans.reports import ingest_trips
+
+    typed = ingest_trips(spark, small_dir, out_root=scratch)
+    (report,) = spark.read.parquet(f"{scratch}/report").collect()
+    unread = [typed.where(f"{c} IS NULL").count() for c in ("start_timestamp", "duration_sec")]
+    assert [report.rows, report.unreadable_times, report.unreadable_durations] == [typed.count(), *unread]
