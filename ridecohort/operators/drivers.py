@@ -30,26 +30,28 @@ def first_day_traits(parsed: DataFrame, members: DataFrame) -> DataFrame:
 def fit_odds(traits: np.ndarray, riders: np.ndarray, retained: np.ndarray) -> np.ndarray:
     """Coefficients of a logistic regression, the constant first, with half the sum of their squares as penalty.
 
-    Each row of ``traits`` stands for ``riders`` equal ones. The function to minimise is strictly convex; Newton steps
-    are halved until they lower it.
+    Each row of ``traits`` stands for ``riders`` equal ones. The function to minimise is strictly convex, so each Newton step,
+    halved often enough, makes the gradient smaller. Near the minimum rounding hides differences of the function, but not
+    those of its gradient; the fit ends when no part of a step lowers it further.
     """
     x = np.column_stack([np.ones(len(traits)), traits]).astype(float)
 
-    def loss(b: np.ndarray) -> float:
-        s = x @ b
-        return float(riders @ np.logaddexp(0, s) - retained @ s + b @ b / 2)
+    def returning(b: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(x @ b)))
+
+    def gradient(b: np.ndarray) -> np.ndarray:
+        return x.T @ (riders * returning(b) - retained) + b
 
     b = np.zeros(x.shape[1])
     while True:
-        p = 1 / (1 + np.exp(-(x @ b)))
-        gradient = x.T @ (riders * p - retained) + b
-        step = np.linalg.solve(x.T @ (x * (riders * p * (1 - p))[:, None]) + np.eye(len(b)), gradient)
+        p, slope = returning(b), gradient(b)
+        step = np.linalg.solve(x.T @ (x * (riders * p * (1 - p))[:, None]) + np.eye(len(b)), slope)
         size = 1.0
-        while size > 1e-9 and loss(b - size * step) > loss(b):
+        while not np.linalg.norm(gradient(b - size * step)) < (1 - size / 4) * np.linalg.norm(slope):
             size /= 2
-        b = b - size * step if size > 1e-9 else b
-        if size <= 1e-9 or np.abs(step).max() < 1e-13:
-            return b
+            if size < 1e-9:
+                return b
+        b = b - size * step
 
 
 def retention_drivers(parsed: DataFrame, users: DataFrame, since, horizon: int = 7) -> DataFrame:

@@ -6,9 +6,10 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
-from ridecohort.operators.drivers import TRAITS, retention_drivers
+from ridecohort.operators.drivers import TRAITS, fit_odds, retention_drivers
 from ridecohort.plans.open_data import export_open_data
 from ridecohort.plans.withdrawal import DailyTables, recompute_days, withdraw_day
 from ridecohort.sources.readers import days_between
@@ -75,6 +76,29 @@ def test_odds_minimise_the_loss_over_all_riders(spark):
     assert max(map(abs, gradient(low))) < 1e-8
 
 
+def test_the_fit_ends_whatever_the_order_and_number_of_riders(monkeypatch):
+    solve, steps = np.linalg.solve, []
+
+    def counted(*args):
+        steps.append(1)
+        assert len(steps) < 100, "the fit does not end"
+        return solve(*args)
+
+    monkeypatch.setattr(np.linalg, "solve", counted)
+    rng = np.random.default_rng(5)
+    traits = np.array(list(np.ndindex(*[2] * len(TRAITS))), dtype=float)
+    for scale in (1, 100, 1e6):
+        riders = rng.integers(1, 99, len(traits)) * scale
+        retained = np.floor(riders * rng.random(len(traits)))
+        for _ in range(50):
+            steps.clear()
+            order = rng.permutation(len(traits))
+            odds = fit_odds(traits[order], riders[order], retained[order])
+            x = np.column_stack([np.ones(len(traits)), traits])
+            errors = x.T @ (riders / (1 + np.exp(-x @ odds)) - retained) + odds
+            assert np.abs(errors).max() < 1e-12 * riders.sum()
+
+
 def test_traits_without_riders_have_even_odds(spark):
     none = spark.createDataFrame([], RAW_TRIP_SCHEMA).selectExpr("*", "cast(null as timestamp) as ts")
     users = none.selectExpr("user_id", "ts as first_timestamp")
