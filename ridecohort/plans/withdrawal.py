@@ -14,6 +14,7 @@ from ridecohort.functions import as_date
 from ridecohort.operators.retention import retention_backfill, returners_by_day
 from ridecohort.operators.usage import daily_route_average
 from ridecohort.operators.users import first_seen_by_day, snapshot_chain
+from ridecohort.session import stored
 from ridecohort.sources.readers import days_between, in_range, on_day, with_parsed
 from ridecohort.sources.schemas import AGG_SCHEMA, HORIZONS, KEYS, RETENTION_SCHEMA
 from ridecohort.sources.versions import VersionedTable
@@ -47,23 +48,11 @@ class DailyTables:
 
 
 def replace_changed(spark: SparkSession, table: VersionedTable, rows: DataFrame, days: list[dt.date]) -> list[dt.date]:
-    """Make ``rows`` the table's content for ``days``, writing only partitions whose rows differ; returns their days.
+    """Make ``rows`` the table's content for ``days``, replacing only partitions whose rows differ; returns their days.
 
-    Rows are compared by their number and the sum of their hashes, whatever their order. They are computed again for the write,
-    but only for the days that differ, so what stays the same is never written anywhere.
+    ``rows`` are computed once, and compared with the old ones as they are written.
     """
-    names = table.schema.fieldNames()
-    # hashes skip nulls, so they include which fields are null
-    row_hash = F.xxhash64(*names, *(F.col(c).isNull() for c in names)).cast("decimal(38,0)")
-
-    def summary(part: DataFrame, name: str) -> DataFrame:
-        return in_range(part, days[0], days[-1], table.column).groupBy(table.column).agg(F.struct(F.count("*"), F.sum(row_hash)).alias(name))
-
-    both = summary(table.read(spark), "old").join(summary(rows, "new"), table.column, "full")
-    changed = sorted(row[0] for row in both.where(~F.col("old").eqNullSafe(F.col("new"))).select(table.column).collect())
-    if changed:
-        table.replace(spark, rows.where(F.col(table.column).isin(changed)), changed)
-    return changed
+    return [dt.date.fromisoformat(day) for day in table.replace(spark, in_range(rows, days[0], days[-1], table.column), days, True)]
 
 
 def recompute_days(spark: SparkSession, raw_trips: DataFrame, tables: DailyTables, first: dt.date, last: dt.date, route_days: list[dt.date]) -> dict[str, list[dt.date]]:
@@ -83,7 +72,8 @@ def recompute_days(spark: SparkSession, raw_trips: DataFrame, tables: DailyTable
     averages = daily_route_average(trips.where(F.col("start_date").isin(route_days)))
     # a day between route_days that is not among them must keep its rows
     changed["routes"] = [day for d in _runs(route_days) for day in replace_changed(spark, tables.routes, averages, d)]
-    returners = returners_by_day(trips, first_seen_by_day(known, trips, first, last))
+    # few rows, which every horizon looks at
+    returners = stored(returners_by_day(trips, first_seen_by_day(known, trips, first, last)), "returners")
     for n, table in tables.retention.items():
         back = dt.timedelta(days=n)
         looked_at = in_range(tables.routes.read(spark), first - back, last - back)

@@ -11,7 +11,7 @@ import pytest
 
 from ridecohort.operators.drivers import TRAITS, fit_odds, retention_drivers
 from ridecohort.plans.open_data import export_open_data
-from ridecohort.plans.withdrawal import DailyTables, recompute_days, withdraw_day
+from ridecohort.plans.withdrawal import DailyTables, recompute_days, replace_changed, withdraw_day
 from ridecohort.sources.readers import days_between
 from ridecohort.sources.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 from ridecohort.sources.versions import VersionedTable
@@ -139,3 +139,23 @@ def test_a_withdrawn_day_leaves_no_trace_even_after_a_failure(spark, scratch, mo
     assert not any(withdraw_day(spark, raw, tables, faulty).values())
     with pytest.raises(FileNotFoundError):
         withdraw_day(spark, raw, tables, first - dt.timedelta(days=3))
+
+
+def test_changed_partitions_are_replaced_with_rows_computed_once(spark, scratch):
+    table = VersionedTable(f"{scratch}/counted", "day", spark.createDataFrame([], "user_id string, day date").schema)
+    days, computed = [DAY, at(1).date(), at(2).date()], spark.sparkContext.accumulator(0)
+
+    def rows(*pairs):
+        def seen(pair):
+            computed.add(1)
+            return pair
+
+        return spark.createDataFrame(spark.sparkContext.parallelize(pairs, 2).map(seen), table.schema)
+
+    table.replace(spark, rows(("a", days[0]), ("b", days[0]), ("a", days[1]), ("a", days[2])), [])
+    before, computed.value = table.folders(spark), 0
+    assert replace_changed(spark, table, rows(("b", days[0]), ("a", days[0]), (None, days[1])), days) == days[1:]
+    assert computed.value == 3
+    assert sorted(map(str, table.folders(spark))) == sorted(map(str, days[:2]))
+    assert table.folders(spark)[str(days[0])] == before[str(days[0])]
+    assert table.read(spark).where("user_id is null").count() == 1
