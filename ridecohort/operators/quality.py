@@ -2,9 +2,8 @@
 
 The feed repeats records, files some late, and carries unreadable or missing
 values. These operators measure and isolate those problems; they never fix
-rows silently. Exact-copy detection groups by the full row once (partial
-aggregation first), and every per-day count is then a weighted sum over those
-groups, so each report is a single shuffle of distinct rows.
+rows silently. Exact copies are told by two hashes of the full row, so that
+aggregations hold and shuffle a few numbers for each record, not its texts.
 """
 
 from __future__ import annotations
@@ -28,9 +27,9 @@ def record_hashes() -> list[Column]:
     return [F.xxhash64(*fields, *empty).alias("one"), F.xxhash64(F.lit(1), *empty, *fields).alias("two")]
 
 
-def full_row_copies(raw: DataFrame) -> DataFrame:
-    """One row per distinct full feed row (nulls equal) with ``copies``."""
-    return raw.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def full_row_copies(raw: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct full feed row (nulls equal) with its hashes ``one`` and ``two``, the ``columns`` asked for and ``copies``."""
+    return raw.select(*columns, *record_hashes()).groupBy(*columns, "one", "two").agg(F.count("*").alias("copies"))
 
 
 def quarantine_reasons(raw: DataFrame) -> Column:
@@ -69,24 +68,26 @@ def split_trips(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def trip_quality_report(raw: DataFrame) -> DataFrame:
     """Per partition day: rows, repeated rows, null riders, unreadable times and
     durations, negative durations, rides over a day, late rows and unreturned bikes."""
-    groups = full_row_copies(raw)
-    ts = parse_timestamp("start_timestamp")
-    dur = parse_duration("duration_sec")
-    c = F.col("copies")
-
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, c).otherwise(F.lit(0))).cast("bigint")
-
-    return groups.groupBy("start_date").agg(
-        F.sum(c).cast("bigint").alias("rows"),
-        (F.sum(c) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        weighted(F.col("user_id").isNull()).alias("null_users"),
-        weighted(ts.isNull()).alias("bad_times"),
-        weighted(dur.isNull()).alias("bad_durations"),
-        weighted(dur < 0).alias("negative_durations"),
-        weighted(dur > 86400).alias("long_rides"),
-        weighted(F.to_date(ts) < F.col("start_date")).alias("late_rows"),
-        weighted(F.col("end_station_id").isNull()).alias("no_return"),
+    ts, dur = F.col("_ts"), F.col("_dur")
+    counts = (
+        raw.withColumn("_ts", parse_timestamp("start_timestamp"))
+        .withColumn("_dur", parse_duration("duration_sec"))
+        .groupBy("start_date")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("user_id").isNull()).alias("null_users"),
+            F.count_if(ts.isNull()).alias("bad_times"),
+            F.count_if(dur.isNull()).alias("bad_durations"),
+            F.count_if(dur < 0).alias("negative_durations"),
+            F.count_if(dur > 86400).alias("long_rides"),
+            F.count_if(F.to_date(ts) < F.col("start_date")).alias("late_rows"),
+            F.count_if(F.col("end_station_id").isNull()).alias("no_return"),
+        )
+    )
+    repeated = full_row_copies(raw, "start_date").groupBy("start_date").agg(F.sum(F.col("copies") - 1).alias("repeated_rows"))
+    # one row per day on both sides; a day may be null
+    return counts.join(repeated.withColumnRenamed("start_date", "_day"), F.col("start_date").eqNullSafe(F.col("_day"))).select(
+        "start_date", "rows", "repeated_rows", "null_users", "bad_times", "bad_durations", "negative_durations", "long_rides", "late_rows", "no_return"
     )
 
 
@@ -103,14 +104,19 @@ def late_arrival_report(parsed: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_report(raw: DataFrame) -> DataFrame:
-    """Every full row present more than once, with its number of copies."""
-    return full_row_copies(raw).where(F.col("copies") > 1)
+    """Every full row present more than once, with its number of copies.
+
+    Only records whose hashes repeat are grouped by their texts. They are looked up, so that no task sorts whole records.
+    """
+    repeated = full_row_copies(raw).where(F.col("copies") > 1).select("one", "two").hint("shuffle_hash")
+    found = raw.select(*ALL_COLUMNS, *record_hashes()).join(repeated, ["one", "two"], "left_semi")
+    return found.groupBy(*ALL_COLUMNS).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
 def trip_id_collisions(raw: DataFrame) -> DataFrame:
     """Trip ids carried by two or more distinct full rows."""
     return (
-        full_row_copies(raw)
+        full_row_copies(raw, "trip_id", "user_id")
         .groupBy("trip_id")
         .agg(
             F.sum("copies").cast("bigint").alias("rows"),

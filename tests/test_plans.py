@@ -39,3 +39,11 @@ def test_no_python_rows_or_cartesian_products(spark, small_dir, query):
     plan = plan_text(query(spark, small_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("query", [reports.duplicate_trip_report])
+def test_only_repeated_records_are_grouped_by_their_texts(spark, small_dir, query):
+    plan = plan_text(query(spark, small_dir))
+    every_record = plan.split("ShuffledHashJoin")[-1] if query is reports.duplicate_trip_report else plan
+    keys = [line.split("keys=[")[1].split("]")[0] for line in every_record.splitlines() if "Aggregate(keys=[" in line]
+    assert keys and not any("start_station_name" in k for k in keys)
