@@ -41,7 +41,7 @@ def test_no_python_rows_or_cartesian_products(spark, small_dir, query):
         assert bad not in plan
 
 
-@pytest.mark.parametrize("query", [reports.duplicate_trip_report, reports.trip_quality_report])
+@pytest.mark.parametrize("query", [reports.duplicate_trip_report, reports.trip_quality_report, reports.trip_id_collisions])
 def test_only_repeated_records_are_grouped_by_their_texts(spark, small_dir, query):
     plan = plan_text(query(spark, small_dir))
     every_record = plan.split("ShuffledHashJoin")[-1] if query is reports.duplicate_trip_report else plan
