@@ -27,9 +27,11 @@ from pyspark.sql import types as T
 from ridecohort.operators.retention import day_retention, route_aggregates
 from ridecohort.operators.usage import daily_route_average
 from ridecohort.operators.users import advance_snapshot, first_seen, seed_snapshot
+from ridecohort.session import stored
 from ridecohort.sources.readers import (
     days_between,
     empty_frame,
+    in_range,
     on_day,
     read_stored_days,
     read_table,
@@ -272,6 +274,7 @@ def run_days(
     Snapshots ``first..last`` come from the stored ``users[first-1]`` and a running
     minimum, route rows from one aggregate, and the flags of every ``(D, N)`` from
     one pruned join -- a fixed number of jobs however many days the range holds.
+    Each output reads only the columns of the trips that it needs, which costs less than keeping all of them.
     ``raw_trips`` are the raw rows filed under those days. With ``agg_days`` only
     those days' route rows are rewritten (the others are read as stored).
     """
@@ -282,35 +285,22 @@ def run_days(
     for n in horizons:
         check_horizon(n)
     previous = store.previous_snapshot(spark, first)
-    parsed = with_parsed(raw_trips).where(
-        F.col("start_date").between(F.lit(first), F.lit(last))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        chain = snapshot_chain(previous, parsed, first, last)
-        store.write_days(spark, chain, store.snapshots, days_between(first, last))
-        aggs_new = daily_route_average(parsed)
-        if agg_days is not None:
-            aggs_new = aggs_new.where(F.col("start_date").isin(*[F.lit(d) for d in agg_days]))
-        store.write_days(spark, aggs_new, store.aggregates, days_between(first, last) if agg_days is None else agg_days)
-        returners = returners_by_day(parsed, first_seen_by_day(previous, parsed, first, last), horizons)
-        lo = first - dt.timedelta(days=max(horizons))
-        aggs = store.all_aggregates(spark).where(F.col("start_date").between(F.lit(lo), F.lit(last)))
-        rows = retention_backfill(aggs, returners, first, last, horizons).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            for n in horizons:
-                back = dt.timedelta(days=n)
-                of_horizon = rows.where(F.col("horizon") == n).drop("horizon")
-                store.write_days(spark, of_horizon, store.retention(n), days_between(first - back, last - back))
-        finally:
-            rows.unpersist()
-        # last, so that a day whose outputs were not all written still counts as changed
-        write_manifest(
-            spark, raw_trips.where(F.col("start_date").between(F.lit(first), F.lit(last))), store, first, last
-        )
-    finally:
-        parsed.unpersist()
+    parsed = with_parsed(in_range(raw_trips, first, last))
+    chain = snapshot_chain(previous, parsed, first, last)
+    store.write_days(spark, chain, store.snapshots, days_between(first, last))
+    aggs_new = daily_route_average(parsed)
+    if agg_days is not None:
+        aggs_new = aggs_new.where(F.col("start_date").isin(*[F.lit(d) for d in agg_days]))
+    store.write_days(spark, aggs_new, store.aggregates, days_between(first, last) if agg_days is None else agg_days)
+    # few rows, which every horizon looks at
+    returners = stored(returners_by_day(parsed, first_seen_by_day(previous, parsed, first, last), horizons), "returners")
+    for n in horizons:
+        back = dt.timedelta(days=n)
+        aggs = in_range(store.all_aggregates(spark), first - back, last - back)
+        rows = retention_backfill(aggs, returners, first, last, horizons).where(F.col("horizon") == n).drop("horizon")
+        store.write_days(spark, rows, store.retention(n), days_between(first - back, last - back))
+    # last, so that a day whose outputs were not all written still counts as changed
+    write_manifest(spark, in_range(raw_trips, first, last), store, first, last)
 
 
 # -- restatement -----------------------------------------------------------------

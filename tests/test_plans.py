@@ -4,12 +4,14 @@ nothing runs row-at-a-time Python or a Cartesian product."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from ridecohort.plans import backfill, reports
+from ridecohort.plans.jobs import RetentionStore, run_days
 from ridecohort.sources.readers import on_day, read_partition_range
-from ridecohort.tables import Warehouse
+from ridecohort.tables import FIRST_DAY, Warehouse
 
 
 def plan_text(df) -> str:
@@ -47,3 +49,10 @@ def test_only_repeated_records_are_grouped_by_their_texts(spark, small_dir, quer
     every_record = plan.split("ShuffledHashJoin")[-1] if query is reports.duplicate_trip_report else plan
     keys = [line.split("keys=[")[1].split("]")[0] for line in every_record.splitlines() if "Aggregate(keys=[" in line]
     assert keys and not any("start_station_name" in k for k in keys)
+
+
+def test_a_range_of_days_is_processed_without_keeping_its_trips(spark, small_dir, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: kept.append(self.columns) or self)
+    run_days(spark, Warehouse.at(spark, small_dir).raw_trips(), RetentionStore(scratch), FIRST_DAY, FIRST_DAY + dt.timedelta(days=1))
+    assert not kept
