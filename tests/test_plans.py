@@ -51,6 +51,13 @@ def test_only_repeated_records_are_grouped_by_their_texts(spark, small_dir, quer
     assert keys and not any("start_station_name" in k for k in keys)
 
 
+@pytest.mark.parametrize("query", [reports.trip_quality_report])
+def test_records_are_compared_in_many_partitions_whatever_the_session_has(spark, small_dir, query):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 100
+    numbers = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_text(query(spark, small_dir)))
+    assert numbers and min(map(int, numbers)) >= 200
+
+
 def test_a_range_of_days_is_processed_without_keeping_its_trips(spark, small_dir, scratch, monkeypatch):
     kept = []
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: kept.append(self.columns) or self)
