@@ -51,7 +51,7 @@ def test_only_repeated_records_are_grouped_by_their_texts(spark, small_dir, quer
     assert keys and not any("start_station_name" in k for k in keys)
 
 
-@pytest.mark.parametrize("query", [reports.trip_quality_report])
+@pytest.mark.parametrize("query", [reports.trip_quality_report, reports.trip_id_collisions])
 def test_records_are_compared_in_many_partitions_whatever_the_session_has(spark, small_dir, query):
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 100
     numbers = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_text(query(spark, small_dir)))
