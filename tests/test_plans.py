@@ -58,6 +58,18 @@ def test_records_are_compared_in_many_partitions_whatever_the_session_has(spark,
     assert numbers and min(map(int, numbers)) >= 200
 
 
+@pytest.mark.parametrize("column", ["start_date"])
+def test_day_folders_are_written_without_sorting_the_rows(spark, small_dir, scratch, column):
+    table = f"days_{column}_{scratch.rsplit('-', 1)[-1]}"
+    Warehouse.at(spark, small_dir).raw_trips().withColumnRenamed("start_date", column).createOrReplaceTempView("given")
+    spark.sql(f"CREATE TABLE {table} (trip_id string, {column} date) USING parquet PARTITIONED BY ({column}) LOCATION '{scratch}'")
+    try:
+        plan = spark.sql(f"EXPLAIN INSERT INTO {table} SELECT trip_id, {column} FROM given").first()[0]
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+
+
 def test_a_range_of_days_is_processed_without_keeping_its_trips(spark, small_dir, scratch, monkeypatch):
     kept = []
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: kept.append(self.columns) or self)
