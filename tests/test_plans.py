@@ -58,7 +58,7 @@ def test_records_are_compared_in_many_partitions_whatever_the_session_has(spark,
     assert numbers and min(map(int, numbers)) >= 200
 
 
-@pytest.mark.parametrize("column", ["start_date"])
+@pytest.mark.parametrize("column", ["start_date", "ride_date"])
 def test_day_folders_are_written_without_sorting_the_rows(spark, small_dir, scratch, column):
     table = f"days_{column}_{scratch.rsplit('-', 1)[-1]}"
     Warehouse.at(spark, small_dir).raw_trips().withColumnRenamed("start_date", column).createOrReplaceTempView("given")
