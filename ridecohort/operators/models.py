@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecohort.functions import SECONDS_PER_DAY, as_date
+from ridecohort.session import stored
 
 # -- churn -------------------------------------------------------------------------
 
@@ -118,9 +119,8 @@ def churn_prediction(
         & (F.col("cohort_date") <= F.date_sub(last, horizon_days + 1))
     )
     positives = trip_in_window(parsed, feats, horizon_days, horizon_days + 1).withColumn("_hit", F.lit(1))
-    labelled = feats.join(positives, "user_id", "left").withColumn(
-        "label", F.coalesce("_hit", F.lit(0)).cast("int")
-    )
+    # one row per new rider, which the scaler, the regression and the scores all read
+    labelled = stored(feats.join(positives, "user_id", "left").select(*feats.columns, F.coalesce("_hit", F.lit(0)).cast("int").alias("label")), "new-riders")
     train = labelled.where(F.col("cohort_date") < as_date(split_day))
     test = labelled.where(F.col("cohort_date") >= as_date(split_day))
     pipeline = Pipeline(

@@ -75,3 +75,7 @@ def test_a_range_of_days_is_processed_without_keeping_its_trips(spark, small_dir
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: kept.append(self.columns) or self)
     run_days(spark, Warehouse.at(spark, small_dir).raw_trips(), RetentionStore(scratch), FIRST_DAY, FIRST_DAY + dt.timedelta(days=1))
     assert not kept
+
+
+def test_new_riders_are_scored_without_reading_the_trips_again(spark, small_dir):
+    assert not any("trip_logs" in path for path in reports.churn_prediction(spark, small_dir).inputFiles())
