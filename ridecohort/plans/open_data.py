@@ -20,6 +20,16 @@ LEVELS = (
 """What trips are grouped by, from fine to coarse."""
 
 
+def trips_per_rider(raw_trips: DataFrame) -> DataFrame:
+    """``trips`` of each rider in every group of the finest level; repeated deliveries of a record count once.
+
+    Records are brought together by group and rider, where copies meet too, so they are shuffled once.
+    """
+    start, group = parse_timestamp("start_timestamp"), [*LEVELS[0], "user_id"]
+    trips = raw_trips.select(F.to_date(start).alias("start_day"), F.hour(start).alias("start_hour"), "start_station_id", "end_station_id", "user_id", *record_hashes())
+    return trips.repartition(*group).distinct().groupBy(*group).agg(F.count("*").alias("trips"))
+
+
 def grouped_for_release(rows: DataFrame, fewest_riders: int) -> tuple[DataFrame, DataFrame]:
     """Groups of at least ``fewest_riders`` riders, each trip at the finest of :data:`LEVELS` that has one; and the rows left over.
 
@@ -28,7 +38,7 @@ def grouped_for_release(rows: DataFrame, fewest_riders: int) -> tuple[DataFrame,
     """
     released = []
     for level, keys in enumerate(LEVELS, 1):
-        riders = rows.groupBy(*keys, "user_id").agg(F.sum("trips").alias("trips"))
+        riders = rows if keys == LEVELS[0] else rows.groupBy(*keys, "user_id").agg(F.sum("trips").alias("trips"))
         groups = riders.groupBy(*keys).agg(F.sum("trips").alias("trips"), F.count("user_id").alias("riders"))
         large = groups.where(F.col("riders") >= fewest_riders)
         absent = {c: F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in LEVELS[0] if c not in keys}
@@ -47,11 +57,7 @@ def export_open_data(spark: SparkSession, raw_trips: DataFrame, root: str, fewes
 
     Returns the groups as written.
     """
-    start = parse_timestamp("start_timestamp")
-    trips = raw_trips.select(
-        F.to_date(start).alias("start_day"), F.hour(start).alias("start_hour"), "start_station_id", "end_station_id", "user_id", *record_hashes()
-    ).distinct()
-    rows = stored(trips.groupBy(*LEVELS[0], "user_id").agg(F.count("*").alias("trips")), "trips-per-rider")
+    rows = stored(trips_per_rider(raw_trips), "trips-per-rider")
     usable = F.col("start_day").isNotNull() & F.col("start_station_id").isNotNull()
 
     released, left = grouped_for_release(rows.where(usable), fewest_riders)

@@ -10,6 +10,7 @@ import pytest
 
 from ridecohort.plans import backfill, reports
 from ridecohort.plans.jobs import RetentionStore, run_days
+from ridecohort.plans.open_data import trips_per_rider
 from ridecohort.sources.readers import on_day, read_partition_range
 from ridecohort.tables import FIRST_DAY, Warehouse
 
@@ -79,3 +80,8 @@ def test_a_range_of_days_is_processed_without_keeping_its_trips(spark, small_dir
 
 def test_new_riders_are_scored_without_reading_the_trips_again(spark, small_dir):
     assert not any("trip_logs" in path for path in reports.churn_prediction(spark, small_dir).inputFiles())
+
+
+def test_trips_for_release_are_shuffled_once(spark, small_dir):
+    plan = plan_text(trips_per_rider(Warehouse.at(spark, small_dir).raw_trips()))
+    assert plan.count("Exchange hashpartitioning") == 1
