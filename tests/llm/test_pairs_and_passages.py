@@ -14,7 +14,7 @@ import pytest
 from ridecohort.llm.components import components
 from ridecohort.llm.decontamination import benchmark_hits
 from ridecohort.llm.near_duplicates import near_duplicates
-from ridecohort.llm.packing import pack, pack_documents, plan_sequences
+from ridecohort.llm.packing import TokenIds, pack, pack_documents, plan_sequences
 from ridecohort.llm.repeated_passages import remove_repeated_passages
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -225,6 +225,24 @@ def test_packed_documents_hold_the_tokenizer_ids(spark):
     assert pack(spark.createDataFrame([], "doc_id long, piece int, length long")).count() == 0
 
 
+def test_new_words_share_calls_of_the_tokenizer():
+    ids = TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(4)
+    pieces = ["a", "b'", "'s", " ", " ", "  ", "\n", "\t", "\x1c", "\u0120", "9", "é", "<|endoftext|>", "\0"]
+    texts = ["".join(rng.choices(pieces, k=30)) for _ in range(300)] + [" ".join(words_of(rng, 2000))]
+    tokenizer, given = ids.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, parts, **options):
+            given.extend(parts)
+            return tokenizer.encode_batch_fast(parts, **options)
+
+    ids.tokenizer = Counting()
+    for text, found in zip(texts, ids.encode(texts)):
+        assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(given) < len(ids.known) / 2
+
+
 def test_copies_of_whole_texts_keep_nothing_but_what_stands_before_the_first_word(spark):
     # Made up for the test: long and short copies, several null texts, and columns named like the operator's own.
     long, short = " ".join(f"w{i}" for i in range(30)), " ".join(f"w{i}" for i in range(19))
