@@ -108,6 +108,14 @@ def day_retention(
     the three flags; only ``retention_day{horizon}`` can be 1.
     """
     check_horizon(horizon, horizons)
+    return flag_day_routes(agg_lookback, day_returners(trips_day, users, (horizon,), basis), horizon, horizons)
+
+
+def day_returners(trips_day: DataFrame, users: DataFrame, horizons=HORIZONS, basis: str = "elapsed") -> DataFrame:
+    """Distinct ``user_id, start_date, horizon`` of the riders who came back on processing day ``D``.
+
+    ``trips_day`` and ``users`` as in :func:`day_retention`.
+    """
     # Per-rider minima and maxima of the day's start times are compared with the
     # first times before any trip-level join, so riders who cannot qualify --
     # among them a shared account with a large share of the day's trips -- never
@@ -117,13 +125,13 @@ def day_retention(
         F.min("start_timestamp").alias("day_min_ts"), F.max("start_timestamp").alias("day_max_ts")
     )
     by_day = daily.join(users.select("user_id", "first_timestamp").where(F.col("user_id").isNotNull()), "user_id")
-    returners = (
-        returners_by_day(trips, by_day, (horizon,), basis, parse=False)
-        .select("user_id")
-        .distinct()
-        .withColumn("_hit", F.lit(1))
-    )
-    joined = agg_lookback.select(*KEYS, "avg_duration_sec").join(returners, "user_id", "left")
+    return returners_by_day(trips, by_day, horizons, basis, parse=False)
+
+
+def flag_day_routes(agg_lookback: DataFrame, returners: DataFrame, horizon: int, horizons=HORIZONS) -> DataFrame:
+    """The route rows of ``D - horizon`` with their flags, from the :func:`day_returners` of ``D``."""
+    hits = returners.where(F.col("horizon") == horizon).select("user_id").distinct().withColumn("_hit", F.lit(1))
+    joined = agg_lookback.select(*KEYS, "avg_duration_sec").join(hits, "user_id", "left")
     return joined.select(*KEYS, "avg_duration_sec", *_flag_columns(horizon, F.col("_hit"), horizons))
 
 
@@ -258,8 +266,10 @@ def retention_summary(backfill: DataFrame, horizons=HORIZONS) -> DataFrame:
 __all__ = [
     "agg_retention_flags",
     "day_retention",
+    "day_returners",
     "distinct_returners",
     "filter_tenure",
+    "flag_day_routes",
     "fn_tenure_days",
     "join_agg_returners",
     "join_trips_first_seen",

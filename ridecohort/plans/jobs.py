@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridecohort.operators.retention import day_retention, route_aggregates
+from ridecohort.operators.retention import day_returners, flag_day_routes, route_aggregates
 from ridecohort.operators.usage import daily_route_average
 from ridecohort.operators.users import advance_snapshot, first_seen, seed_snapshot
 from ridecohort.session import stored
@@ -198,13 +198,17 @@ def run_retention(
     day,
     horizon: int,
     basis: str = "elapsed",
+    returners: DataFrame | None = None,
 ) -> str:
-    """Flag the route rows of ``day - horizon`` and store them under that day."""
+    """Flag the route rows of ``day - horizon`` and store them under that day.
+
+    ``returners``: the day's, if they are known already (:func:`ridecohort.operators.retention.day_returners`).
+    """
     check_horizon(horizon)
     lookback = _day(day) - dt.timedelta(days=horizon)
-    flagged = day_retention(
-        trips_day, store.snapshot(spark, day), store.aggregate(spark, lookback), horizon, basis
-    )
+    if returners is None:
+        returners = day_returners(trips_day, store.snapshot(spark, day), (horizon,), basis)
+    flagged = flag_day_routes(store.aggregate(spark, lookback), returners, horizon)
     return store.write_retention(flagged, horizon, lookback)
 
 
@@ -214,7 +218,8 @@ def run_daily(
     """Run the five jobs for ``day`` in dependency order; return rows written per output.
 
     The day's trips are parsed once and kept (memory, spilling to disk) for all
-    five jobs. The snapshot of ``day`` is written before the retention jobs read it.
+    five jobs. The snapshot of ``day`` is written before it is read for the retention jobs,
+    once for all of them: it holds every rider there has been, and those who came back are few.
     """
     for n in horizons:
         check_horizon(n)
@@ -222,8 +227,9 @@ def run_daily(
     try:
         run_unique_users(spark, trips, store, day)
         run_daily_avg_duration(spark, trips, store, day)
+        returners = stored(day_returners(trips, store.snapshot(spark, day), horizons), "returners")
         for n in horizons:
-            run_retention(spark, trips, store, day, n)
+            run_retention(spark, trips, store, day, n, returners=returners)
     finally:
         trips.unpersist()
     return written_report(spark, store, day, horizons)

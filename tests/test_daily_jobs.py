@@ -184,3 +184,15 @@ def test_rerun_replaces_only_its_day(spark, scratch):
     flags = store.retention_rows(spark, 1, DAY - dt.timedelta(days=1)).collect()
     assert [r["retention_day1"] for r in flags] == [0]
     assert store.aggregate(spark, dt.date(2013, 12, 26)).count() == 1
+
+
+def test_daily_run_reads_the_snapshot_once_for_all_horizons(spark, scratch, monkeypatch):
+    read, snapshot = [], RetentionStore.snapshot
+
+    def recorded(self, session, day):
+        read.append(day)
+        return snapshot(self, session, day)
+
+    monkeypatch.setattr(RetentionStore, "snapshot", recorded)
+    run_daily(spark, example_raw(spark), seeded_store(spark, scratch), DAY)
+    assert read.count(DAY) == 2  # for the riders who came back, and for the report
