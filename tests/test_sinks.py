@@ -87,3 +87,10 @@ def test_ingested_trips_come_with_a_stored_report(spark, small_dir, scratch):
     (report,) = spark.read.parquet(f"{scratch}/report").collect()
     unread = [typed.where(f"{c} IS NULL").count() for c in ("start_timestamp", "duration_sec")]
     assert [report.rows, report.unreadable_times, report.unreadable_durations] == [typed.count(), *unread]
+
+
+def test_skewed_partitions_are_split_once_they_exceed_what_other_tasks_get(spark):
+    from ridecohort.session import use_utc
+
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert use_utc(spark).conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "64MB" and advisory in ("64MB", "67108864b")
